@@ -31,8 +31,9 @@ def scaled_threshold(n_chunk: int, n_total: int, min_support: int) -> int:
 
 
 def ceil_div_column(numerator: Column, denominator: int) -> Column:
-    """Integer ``ceil(numerator / denominator)`` for a non-negative long column."""
-    return F.floor((numerator + F.lit(denominator - 1)) / F.lit(denominator)).cast("long")
+    """Exact integer ``ceil(numerator / denominator)`` for a non-negative integer column."""
+    exact = numerator.cast("decimal(38,0)") + F.lit(denominator - 1)
+    return F.floor(exact / F.lit(denominator)).cast("long")
 
 
 def md5_chunk(key: Column, n_chunks: int) -> Column:
