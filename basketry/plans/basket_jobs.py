@@ -9,12 +9,90 @@ from basketry.functions.thresholds import ceil_div_column
 from basketry.operators import baskets as basket_ops
 from basketry.operators import counting
 from basketry.operators.mining import apriori, ITEMSETS
-from basketry.plans.common import (QUALIFY_MORE_THAN, SON_CHUNKS, interaction_rows, saved_baskets,
+from basketry.plans.common import (QUALIFY_MORE_THAN, SON_CHUNKS, USER_FLOOR, USER_PER, baskets_cte, interaction_rows, levelwise_sql,
+                                   saved_baskets,
                                    user_support, workspace)
+from basketry.plans.parsing import INTERACTION_LINES_CTE
 
 # Length of the busiest-items ranking.
 TOP_ITEMS = 20
 
+# Reference SQL (DuckDB): user baskets of distinct items and their threshold.
+USER_BASKETS_CTE = INTERACTION_LINES_CTE + ",\n" + baskets_cte(
+    "user", "interactions", "user_id", "business_id", USER_FLOOR, USER_PER)
+
+BASKETS_BY_USER_SQL = "WITH " + INTERACTION_LINES_CTE + """
+SELECT user_id, count(*) AS n_rows, list_sort(list(business_id)) AS items,
+       count(DISTINCT business_id)::INTEGER AS n_items
+FROM interactions GROUP BY user_id"""
+
+BASKETS_BY_BUSINESS_SQL = "WITH " + INTERACTION_LINES_CTE + """
+SELECT business_id, count(*) AS n_rows, list_sort(list(DISTINCT user_id)) AS items,
+       count(DISTINCT user_id)::INTEGER AS n_items
+FROM interactions GROUP BY business_id"""
+
+QUALIFIED_BASKETS_SQL = "WITH " + INTERACTION_LINES_CTE + """
+SELECT user_id, count(*) AS n_rows, list_sort(list(DISTINCT business_id)) AS items,
+       count(DISTINCT business_id)::INTEGER AS n_items
+FROM interactions GROUP BY user_id HAVING count(*) > 5"""
+
+BASKET_COUNT_SQL = "WITH " + INTERACTION_LINES_CTE + """
+SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_baskets,
+       (SELECT count(*) FROM (SELECT user_id FROM interactions GROUP BY user_id HAVING count(*) > 5)) AS n_qualified,
+       count(DISTINCT business_id) AS n_items
+FROM interactions"""
+
+BASKET_SIZE_HISTOGRAM_SQL = "WITH " + INTERACTION_LINES_CTE + """
+SELECT n_rows, n_items, count(*) AS n_users
+FROM (SELECT user_id, count(*) AS n_rows, count(DISTINCT business_id)::INTEGER AS n_items
+      FROM interactions GROUP BY user_id)
+GROUP BY n_rows, n_items"""
+
+ITEM_COUNTS_SQL = "WITH " + INTERACTION_LINES_CTE + """
+SELECT business_id, count(*) AS occurrences, count(DISTINCT user_id) AS support
+FROM interactions GROUP BY business_id"""
+
+TOP_ITEMS_SQL = "WITH " + INTERACTION_LINES_CTE + """
+SELECT row_number() OVER (ORDER BY support DESC, business_id)::INTEGER AS rank, business_id, support
+FROM (SELECT business_id, count(DISTINCT user_id) AS support FROM interactions GROUP BY business_id)
+QUALIFY rank <= 20"""
+
+PAIR_COUNTS_SQL = "WITH " + USER_BASKETS_CTE + """,
+frequent_pairs_input AS (
+    SELECT * FROM user_pairs
+    WHERE i IN (SELECT i FROM user_pairs GROUP BY i HAVING count(*) >= (SELECT s FROM user_params))
+)
+SELECT a.i AS item_a, b.i AS item_b, count(*) AS support
+FROM frequent_pairs_input a JOIN frequent_pairs_input b ON a.b = b.b AND a.i < b.i
+GROUP BY a.i, b.i"""
+
+RESTRICTED_BASKETS_SQL = "WITH " + USER_BASKETS_CTE + """,
+frequent_pairs_input AS (
+    SELECT * FROM user_pairs
+    WHERE i IN (SELECT i FROM user_pairs GROUP BY i HAVING count(*) >= (SELECT s FROM user_params))
+),
+pair_members AS (
+    SELECT a.i AS item_a, b.i AS item_b
+    FROM frequent_pairs_input a JOIN frequent_pairs_input b ON a.b = b.b AND a.i < b.i
+    GROUP BY a.i, b.i HAVING count(*) >= (SELECT s FROM user_params)
+),
+members AS (SELECT item_a AS i FROM pair_members UNION SELECT item_b FROM pair_members)
+SELECT b AS user_id, list_sort(list(i)) AS items, count(*)::INTEGER AS n_items
+FROM user_pairs WHERE i IN (SELECT i FROM members) GROUP BY b"""
+
+CHUNK_THRESHOLDS_SQL = "WITH " + USER_BASKETS_CTE + """,
+chunk_sizes AS (
+    SELECT (('0x' || left(md5(b), 8))::BIGINT % 2)::INTEGER AS chunk_id, count(DISTINCT b) AS n_baskets
+    FROM user_pairs GROUP BY 1
+)
+SELECT chunk_id, n_baskets,
+       (n_baskets * (SELECT s FROM user_params) + (SELECT n FROM user_params) - 1) // (SELECT n FROM user_params)
+           AS local_support
+FROM chunk_sizes"""
+
+FREQUENT_TRIPLES_SQL = "SELECT * FROM (" + levelwise_sql(USER_BASKETS_CTE, "user_pairs", "user_params") + \
+    ") WHERE size = 3"
+
 
 def baskets_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_id, n_rows, items, n_items): each user's businesses with repeats kept."""

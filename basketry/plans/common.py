@@ -26,6 +26,70 @@ SON_CHUNKS = 2
 LEFT_RUN, RIGHT_RUN = "run-01", "run-02"
 
 
+def levelwise_cte(name: str, pairs: str, params: str) -> str:
+    """DuckDB recursive CTE ``name(b, itemset, last_item, k)``: one row per basket and frequent itemset.
+
+    ``pairs`` is a view of distinct ``(b, i)`` basket/item pairs and
+    ``params`` a one-row view with the support ``s``. Prefixes grow by one
+    larger item at a time and only while frequent.
+    """
+    return f"""{name}(b, itemset, last_item, k) AS (
+    SELECT b, [i], i, 1 FROM {pairs} QUALIFY count(*) OVER (PARTITION BY i) >= (SELECT s FROM {params})
+    UNION ALL
+    SELECT m.b, list_append(m.itemset, p.i), p.i, m.k + 1
+    FROM {name} m JOIN {pairs} p ON p.b = m.b AND p.i > m.last_item
+    QUALIFY count(*) OVER (PARTITION BY m.itemset, p.i) >= (SELECT s FROM {params})
+)"""
+
+
+def levelwise_sql(ctes: str, pairs: str, params: str) -> str:
+    """DuckDB reference query: ``(itemset, size, support)`` of every frequent itemset of ``pairs``."""
+    return ("WITH RECURSIVE " + ctes + ",\n" + levelwise_cte("mined", pairs, params)
+            + "\nSELECT itemset, k::INTEGER AS size, count(*)::BIGINT AS support FROM mined GROUP BY itemset, k")
+
+
+def chunk_candidates_cte(name: str, pairs: str, params: str) -> str:
+    """DuckDB CTEs ending in ``name(itemset, k)``: two-chunk SON candidates of ``pairs``.
+
+    ``params`` has ``n`` (baskets) and ``s``; a basket's chunk is the first
+    8 hex digits of md5(b) modulo 2 and its threshold ceil(n_c * s / n).
+    """
+    return f"""{name}_chunked AS (
+    SELECT b, i, ('0x' || left(md5(b), 8))::BIGINT % 2 AS chunk FROM {pairs}
+),
+{name}_thresholds AS (
+    SELECT chunk, (count(DISTINCT b) * (SELECT s FROM {params}) + (SELECT n FROM {params}) - 1)
+                  // (SELECT n FROM {params}) AS t
+    FROM {name}_chunked GROUP BY chunk
+),
+{name}_input AS (SELECT b, i, chunk, t FROM {name}_chunked JOIN {name}_thresholds USING (chunk)),
+{name}_levels(chunk, t, b, itemset, last_item, k) AS (
+    SELECT chunk, t, b, [i], i, 1 FROM {name}_input QUALIFY count(*) OVER (PARTITION BY chunk, i) >= t
+    UNION ALL
+    SELECT c.chunk, c.t, c.b, list_append(c.itemset, p.i), p.i, c.k + 1
+    FROM {name}_levels c JOIN {name}_input p ON p.b = c.b AND p.i > c.last_item
+    QUALIFY count(*) OVER (PARTITION BY c.chunk, c.itemset, p.i) >= c.t
+),
+{name} AS (SELECT DISTINCT itemset, k FROM {name}_levels)"""
+
+
+def baskets_cte(prefix: str, source: str, basket_col: str, item_col: str, floor: int, per: int,
+                more_than: int | None = None) -> str:
+    """DuckDB CTEs ``<prefix>_pairs(b, i)`` (distinct) and ``<prefix>_params(n, s)`` over ``source``.
+
+    With ``more_than``, only baskets with more raw rows than that are kept.
+    """
+    keep = ""
+    if more_than is not None:
+        keep = (f" WHERE {basket_col} IN (SELECT {basket_col} FROM {source} GROUP BY {basket_col} "
+                f"HAVING count(*) > {more_than})")
+    return f"""{prefix}_pairs AS (SELECT DISTINCT {basket_col} AS b, {item_col} AS i FROM {source}{keep}),
+{prefix}_params AS (
+    SELECT count(DISTINCT b) AS n, greatest({floor}, CAST(ceil(count(DISTINCT b) / {per}.0) AS BIGINT)) AS s
+    FROM {prefix}_pairs
+)"""
+
+
 def user_support(n_baskets: int) -> int:
     return relative_min_support(n_baskets, USER_FLOOR, USER_PER)
 

@@ -14,13 +14,91 @@ from pyspark.sql import functions as F
 from basketry.operators import compare
 from basketry.operators.mining import CANDIDATES, ITEMSETS, apriori, fpgrowth, son, son_candidates
 from basketry.operators.ordering import with_rank
-from basketry.plans.common import (QUALIFY_MORE_THAN, SON_CHUNKS, business_support, interaction_rows, review_pairs,
-                                   saved_baskets, state_businesses, user_support, workspace)
+from basketry.plans.common import (BUSINESS_FLOOR, BUSINESS_PER, QUALIFY_MORE_THAN, SON_CHUNKS, USER_FLOOR, USER_PER,
+                                   baskets_cte, business_support, chunk_candidates_cte, interaction_rows,
+                                   levelwise_cte, levelwise_sql, review_pairs, saved_baskets, state_businesses,
+                                   user_support, workspace)
+from basketry.plans.parsing import INTERACTION_LINES_CTE
 from basketry.sources import itemset_text
 from basketry.sources.interactions import read_interactions_csv, write_interactions_csv
 from basketry.sources.reports import comparison_report, report_lines as group_lines, son_report, write_report
 from basketry.sources.storage import Workspace
 
+# Reference SQL (DuckDB): baskets of each orientation, all or qualified, with their support threshold.
+USER_CTE = INTERACTION_LINES_CTE + ",\n" + baskets_cte(
+    "user", "interactions", "user_id", "business_id", USER_FLOOR, USER_PER)
+BUSINESS_CTE = INTERACTION_LINES_CTE + ",\n" + baskets_cte(
+    "business", "interactions", "business_id", "user_id", BUSINESS_FLOOR, BUSINESS_PER)
+QUALIFIED_USER_CTE = INTERACTION_LINES_CTE + ",\n" + baskets_cte(
+    "user", "interactions", "user_id", "business_id", USER_FLOOR, USER_PER, QUALIFY_MORE_THAN)
+QUALIFIED_BUSINESS_CTE = INTERACTION_LINES_CTE + ",\n" + baskets_cte(
+    "business", "interactions", "business_id", "user_id", BUSINESS_FLOOR, BUSINESS_PER, QUALIFY_MORE_THAN)
+
+# Reference SQL: all frequent itemsets (SON, FP-Growth and A-Priori agree row for row).
+FREQUENT_BY_USER_SQL = levelwise_sql(USER_CTE, "user_pairs", "user_params")
+FREQUENT_BY_BUSINESS_SQL = levelwise_sql(BUSINESS_CTE, "business_pairs", "business_params")
+FREQUENT_QUALIFIED_USERS_SQL = levelwise_sql(QUALIFIED_USER_CTE, "user_pairs", "user_params")
+FREQUENT_QUALIFIED_BUSINESSES_SQL = levelwise_sql(QUALIFIED_BUSINESS_CTE, "business_pairs", "business_params")
+
+# Reference SQL: first-phase SON candidates over two md5 chunks.
+CANDIDATES_BY_USER_SQL = ("WITH RECURSIVE " + USER_CTE + ",\n"
+                          + chunk_candidates_cte("candidates", "user_pairs", "user_params")
+                          + "\nSELECT itemset, k::INTEGER AS size FROM candidates")
+CANDIDATES_BY_BUSINESS_SQL = ("WITH RECURSIVE " + BUSINESS_CTE + ",\n"
+                              + chunk_candidates_cte("candidates", "business_pairs", "business_params")
+                              + "\nSELECT itemset, k::INTEGER AS size FROM candidates")
+
+# Reference SQL: the qualified-user itemsets numbered in report order.
+ITEMSETS_RANKED_SQL = """SELECT row_number() OVER (ORDER BY size, itemset) AS rank, itemset, size, support
+FROM (""" + FREQUENT_QUALIFIED_USERS_SQL + ")"
+
+# Reference SQL: an itemset in report form, ('a', 'b').
+RENDERED_ITEMSET_SQL = "'(' || chr(39) || array_to_string(itemset, chr(39) || ', ' || chr(39)) || chr(39) || ')'"
+
+# Reference SQL: one rendered line per size of the qualified-user itemsets.
+REPORT_LINES_SQL = ("SELECT size, count(*) AS n_itemsets, string_agg(" + RENDERED_ITEMSET_SQL
+                    + ", ',' ORDER BY itemset) AS line\nFROM (" + FREQUENT_QUALIFIED_USERS_SQL + ") GROUP BY size")
+
+# Reference SQL: both exact miners give the same list, so all four counts are equal.
+COMPARE_SON_FPGROWTH_SQL = """SELECT count(*) AS left_count, count(*) AS right_count, count(*) AS intersection,
+       count(*) AS positional_matches
+FROM (""" + FREQUENT_QUALIFIED_USERS_SQL + ")"
+
+# Reference SQL: the Candidates / Frequent Itemsets report of user baskets, line by line.
+SON_REPORT_BY_USER_SQL = "WITH RECURSIVE " + USER_CTE + ",\n" + chunk_candidates_cte(
+    "candidates", "user_pairs", "user_params") + ",\n" + levelwise_cte("mined", "user_pairs", "user_params") + """,
+frequent AS (SELECT DISTINCT itemset, k FROM mined),
+candidate_groups AS (
+    SELECT k, string_agg(""" + RENDERED_ITEMSET_SQL + """, ',' ORDER BY itemset) AS line FROM candidates GROUP BY k
+    UNION ALL SELECT 1, '' WHERE NOT EXISTS (SELECT 1 FROM candidates)
+),
+frequent_groups AS (
+    SELECT k, string_agg(""" + RENDERED_ITEMSET_SQL + """, ',' ORDER BY itemset) AS line FROM frequent GROUP BY k
+    UNION ALL SELECT 1, '' WHERE NOT EXISTS (SELECT 1 FROM frequent)
+),
+sizes AS (SELECT (SELECT max(k) FROM candidate_groups) AS kc, (SELECT max(k) FROM frequent_groups) AS kf)
+SELECT 1 AS line_no, 'Candidates:' AS line
+UNION ALL SELECT (2 * k)::INTEGER, line FROM candidate_groups
+UNION ALL SELECT (2 * k + 1)::INTEGER, '' FROM candidate_groups
+UNION ALL SELECT (2 * kc + 2)::INTEGER, 'Frequent Itemsets:' FROM sizes
+UNION ALL SELECT (2 * (SELECT kc FROM sizes) + 1 + 2 * k)::INTEGER, line FROM frequent_groups
+UNION ALL SELECT (2 * (SELECT kc FROM sizes) + 2 + 2 * k)::INTEGER, '' FROM frequent_groups
+    WHERE k < (SELECT kf FROM sizes)"""
+
+# Reference SQL: A-Priori over user baskets of the typed reviews table.
+APRIORI_ITEMSETS_SQL = levelwise_sql(
+    "review_rows AS (SELECT user_id, business_id FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL),\n"
+    + baskets_cte("user", "review_rows", "user_id", "business_id", USER_FLOOR, USER_PER),
+    "user_pairs", "user_params")
+
+# Reference SQL: extraction of NV reviews, qualification and mining in one query.
+NV_CHAIN_ITEMSETS_SQL = levelwise_sql(
+    """nv_rows AS (
+    SELECT r.user_id, r.business_id FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+    WHERE b.state = 'NV' AND r.user_id IS NOT NULL
+),\n""" + baskets_cte("user", "nv_rows", "user_id", "business_id", USER_FLOOR, USER_PER, QUALIFY_MORE_THAN),
+    "user_pairs", "user_params")
+
 _ORIENTATIONS = {
     "user": ("user_id", "business_id", user_support),
     "business": ("business_id", "user_id", business_support),
