@@ -14,8 +14,10 @@ from basketry.operators import approx, counting, postprocess
 from basketry.operators.baskets import build_baskets
 from basketry.operators.mining import ITEMSETS, frequent_levels
 from basketry.operators.sampling import sampled_frequent_itemsets as sample_and_verify
-from basketry.plans.common import (USER_FLOOR, USER_PER, interaction_rows, mine, review_pairs, saved_baskets,
-                                   user_support, utc_date, workspace)
+from basketry.plans.common import (USER_FLOOR, USER_PER, baskets_cte, grouped_levelwise_sql, interaction_rows,
+                                   levelwise_cte, levelwise_sql, mine, review_pairs, saved_baskets, user_support,
+                                   utc_date, workspace)
+from basketry.plans.mining_jobs import USER_CTE
 from basketry.functions.thresholds import ceil_div_column
 from basketry.sources.tables import read_table
 
@@ -28,6 +30,95 @@ SWEEP_STEPS = 5
 # Smallest confidence of a reported rule.
 MIN_CONFIDENCE = 0.5
 
+# Reference SQL (DuckDB): per-state mining; a business belongs to each exact state its records name.
+FREQUENT_ITEMSETS_PER_STATE_SQL = grouped_levelwise_sql("""membership AS (
+    SELECT DISTINCT business_id, state FROM businesses WHERE state IS NOT NULL
+),
+state_pairs AS (
+    SELECT DISTINCT m.state AS g, r.user_id AS b, r.business_id AS i
+    FROM reviews r JOIN membership m ON r.business_id = m.business_id WHERE r.user_id IS NOT NULL
+),
+state_input AS (
+    SELECT p.*, t.s FROM state_pairs p JOIN (
+        SELECT g, greatest(4, CAST(ceil(count(DISTINCT b) / 1000.0) AS BIGINT)) AS s FROM state_pairs GROUP BY g
+    ) t USING (g)
+)""", "state_input", "state")
+
+# Reference SQL: pairs per UTC calendar year of the review date.
+YEARLY_FREQUENT_PAIRS_SQL = """SELECT year, itemset[1] AS item_a, itemset[2] AS item_b, support FROM (
+""" + grouped_levelwise_sql("""year_pairs AS (
+    SELECT DISTINCT year(timezone('UTC', date))::INTEGER AS g, user_id AS b, business_id AS i FROM reviews
+    WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND date IS NOT NULL
+),
+year_input AS (
+    SELECT p.*, t.s FROM year_pairs p JOIN (
+        SELECT g, greatest(4, CAST(ceil(count(DISTINCT b) / 1000.0) AS BIGINT)) AS s FROM year_pairs GROUP BY g
+    ) t USING (g)
+)""", "year_input", "year", max_size=2) + ") WHERE size = 2"
+
+# Reference SQL: category names of each business as baskets.
+FREQUENT_CATEGORY_SETS_SQL = levelwise_sql("""category_rows AS (
+    SELECT business_id, regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS category
+    FROM (SELECT business_id, unnest(string_split(categories, ',')) AS name FROM businesses
+          WHERE business_id IS NOT NULL AND categories IS NOT NULL)
+),
+category_input AS (SELECT * FROM category_rows WHERE category <> ''),
+""" + baskets_cte("category", "category_input", "business_id", "category", USER_FLOOR, USER_PER),
+    "category_pairs", "category_params")
+
+# Reference SQL: baskets of four- and five-star reviews.
+POSITIVE_REVIEW_ITEMSETS_SQL = levelwise_sql("""positive_rows AS (
+    SELECT user_id, business_id FROM reviews
+    WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars >= 4
+),
+""" + baskets_cte("user", "positive_rows", "user_id", "business_id", USER_FLOOR, USER_PER),
+    "user_pairs", "user_params")
+
+# Reference SQL: frequent user-basket itemsets with supports, and the basket count and threshold.
+USER_FREQUENT_CTE = USER_CTE + ",\n" + levelwise_cte("mined", "user_pairs", "user_params") + """,
+frequent AS (SELECT itemset, k, count(*) AS support FROM mined GROUP BY itemset, k)"""
+
+SUPPORT_THRESHOLD_SWEEP_SQL = "WITH RECURSIVE " + USER_FREQUENT_CTE + """
+SELECT min_support, k::INTEGER AS size, count(*) AS n_itemsets
+FROM (SELECT k, support, unnest([1, 2, 4, 8, 16]) * (SELECT s FROM user_params) AS min_support FROM frequent)
+WHERE support >= min_support GROUP BY min_support, k"""
+
+MAXIMAL_ITEMSETS_SQL = "WITH RECURSIVE " + USER_FREQUENT_CTE + """
+SELECT itemset, k::INTEGER AS size, support FROM frequent f
+WHERE NOT EXISTS (SELECT 1 FROM frequent g WHERE g.k = f.k + 1 AND list_has_all(g.itemset, f.itemset))"""
+
+CLOSED_ITEMSETS_SQL = "WITH RECURSIVE " + USER_FREQUENT_CTE + """
+SELECT itemset, k::INTEGER AS size, support FROM frequent f
+WHERE NOT EXISTS (SELECT 1 FROM frequent g WHERE g.k = f.k + 1 AND g.support = f.support
+                                            AND list_has_all(g.itemset, f.itemset))"""
+
+RULES_CTE = USER_FREQUENT_CTE + """,
+splits AS (
+    SELECT support, y AS consequent, list_filter(itemset, lambda x: x <> y) AS antecedent
+    FROM (SELECT itemset, support, unnest(itemset) AS y FROM frequent WHERE k >= 2)
+),
+rules AS (
+    SELECT s.antecedent, s.consequent, s.support, s.support::DOUBLE / a.support AS confidence,
+           s.support::DOUBLE / a.support * (SELECT n FROM user_params) / c.support AS lift
+    FROM splits s JOIN frequent a ON a.itemset = s.antecedent
+                  JOIN frequent c ON c.k = 1 AND c.itemset[1] = s.consequent
+    WHERE s.support::DOUBLE / a.support >= 0.5
+)"""
+
+ASSOCIATION_RULES_SQL = "WITH RECURSIVE " + RULES_CTE + """
+SELECT antecedent, consequent, support, confidence, lift FROM rules"""
+
+RULE_RECOMMENDATIONS_SQL = "WITH RECURSIVE " + RULES_CTE + """,
+user_lists AS (SELECT b, list(i) AS items FROM user_pairs GROUP BY b)
+SELECT u.b AS user_id, r.consequent AS business_id, max(r.confidence) AS confidence
+FROM user_lists u JOIN rules r ON list_has_all(u.items, r.antecedent) AND NOT list_contains(u.items, r.consequent)
+GROUP BY u.b, r.consequent"""
+
+ITEMSETS_WITH_TOP_ITEM_SQL = "WITH RECURSIVE " + USER_FREQUENT_CTE + """,
+top_item AS (SELECT i FROM user_pairs GROUP BY i ORDER BY count(*) DESC, i LIMIT 1)
+SELECT itemset, k::INTEGER AS size, support FROM frequent WHERE list_contains(itemset, (SELECT i FROM top_item))"""
+
+
 
 def _grouped_mining(baskets: DataFrame, group_col: str, key_col: str, ws, max_size: int | None = None) -> DataFrame:
     """Frequent itemsets per group, with threshold max(4, ceil(N_group / 1000))."""

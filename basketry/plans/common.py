@@ -73,6 +73,25 @@ def chunk_candidates_cte(name: str, pairs: str, params: str) -> str:
 {name} AS (SELECT DISTINCT itemset, k FROM {name}_levels)"""
 
 
+def grouped_levelwise_sql(ctes: str, grouped: str, group_alias: str, max_size: int | None = None) -> str:
+    """DuckDB reference query: frequent itemsets per group of the view ``grouped(g, s, b, i)``.
+
+    Each group ``g`` has its own threshold ``s``; the output is
+    ``(<group_alias>, itemset, size, support)``.
+    """
+    limit = f" AND m.k < {max_size}" if max_size else ""
+    return f"""WITH RECURSIVE {ctes},
+grouped_levels(g, s, b, itemset, last_item, k) AS (
+    SELECT g, s, b, [i], i, 1 FROM {grouped} QUALIFY count(*) OVER (PARTITION BY g, i) >= s
+    UNION ALL
+    SELECT m.g, m.s, m.b, list_append(m.itemset, p.i), p.i, m.k + 1
+    FROM grouped_levels m JOIN {grouped} p ON p.g = m.g AND p.b = m.b AND p.i > m.last_item{limit}
+    QUALIFY count(*) OVER (PARTITION BY m.g, m.itemset, p.i) >= m.s
+)
+SELECT g AS {group_alias}, itemset, k::INTEGER AS size, count(*)::BIGINT AS support
+FROM grouped_levels GROUP BY g, itemset, k"""
+
+
 def baskets_cte(prefix: str, source: str, basket_col: str, item_col: str, floor: int, per: int,
                 more_than: int | None = None) -> str:
     """DuckDB CTEs ``<prefix>_pairs(b, i)`` (distinct) and ``<prefix>_params(n, s)`` over ``source``.

@@ -15,8 +15,21 @@ from pyspark.sql import functions as F
 from basketry.plans.common import STATE, review_pairs, state_businesses, workspace
 from basketry.sources import reviews as json_lines
 from basketry.sources.interactions import read_interactions_csv, write_interactions_csv
+from basketry.plans.parsing import REVIEW_LINES_CTE
 from basketry.sources.tables import read_table
 
+# Reference SQL (DuckDB): reviews of businesses listed in NV, repeats on both sides multiplying.
+EXTRACT_STATE_INTERACTIONS_SQL = """
+SELECT r.user_id, r.business_id
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+WHERE b.state = 'NV' AND r.user_id IS NOT NULL"""
+
+EXTRACT_DROP_INTERACTIONS_SQL = "WITH " + REVIEW_LINES_CTE + """
+SELECT r.user_id, r.business_id
+FROM review_records r JOIN businesses b ON r.business_id = b.business_id
+WHERE b.state = 'NV' AND r.user_id IS NOT NULL"""
+
+
 
 def extract_interactions(facts: DataFrame, businesses_in_state: DataFrame) -> DataFrame:
     """(user_id, business_id) per pair of a fact row and a matching business record."""

@@ -8,8 +8,56 @@ from pyspark.sql import functions as F
 from basketry.operators import cleaning
 from basketry.plans.common import STATE, workspace
 from basketry.sources import reviews as json_lines
+from basketry.plans.parsing import REVIEW_LINES_CTE
 from basketry.sources.tables import REVIEWS, read_table
 
+# Reference SQL (DuckDB) of the data-quality jobs.
+DUPLICATE_REVIEWS_SQL = """
+SELECT review_id, count(*) AS n_rows FROM reviews GROUP BY review_id HAVING count(*) > 1"""
+
+DEDUPE_REVIEWS_SQL = """
+SELECT DISTINCT ON (review_id) review_id, user_id, business_id, stars, useful, funny, cool, text, date
+FROM reviews"""
+
+ORPHAN_REVIEWS_SQL = """
+SELECT DISTINCT review_id, business_id FROM reviews
+WHERE business_id IS NOT NULL
+  AND business_id NOT IN (SELECT business_id FROM businesses WHERE business_id IS NOT NULL)"""
+
+BUSINESS_RECORD_CONFLICTS_SQL = """
+SELECT business_id, sum(copies)::BIGINT AS n_records, count(*) AS n_versions
+FROM (SELECT business_id, name, address, city, state, postal_code, latitude, longitude, stars, review_count,
+             is_open, attributes, categories, count(*) AS copies
+      FROM businesses GROUP BY ALL)
+GROUP BY business_id HAVING sum(copies) > 1"""
+
+STATE_FILTER_MISSES_SQL = """
+WITH spelled AS (
+    SELECT DISTINCT state, business_id FROM businesses
+    WHERE state IS NOT NULL AND state <> 'NV' AND upper(trim(state)) = 'NV'
+)
+SELECT s.state, count(*) AS n_businesses,
+       (SELECT count(*) FROM reviews r WHERE r.business_id IN (SELECT business_id FROM spelled t WHERE t.state = s.state))
+           AS n_reviews
+FROM spelled s GROUP BY s.state"""
+
+LATEST_REVIEW_LINES_CTE = REVIEW_LINES_CTE + """,
+latest_records AS (
+    SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date
+    FROM review_records WHERE review_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY file DESC, line_no DESC) = 1
+)"""
+
+LATEST_REVIEW_LINES_SQL = "WITH " + LATEST_REVIEW_LINES_CTE + """
+SELECT * FROM latest_records"""
+
+MERGE_REVIEW_DROP_SQL = "WITH " + LATEST_REVIEW_LINES_CTE + """,
+deduped AS (""" + DEDUPE_REVIEWS_SQL + """)
+SELECT *, 'drop' AS source FROM latest_records
+UNION ALL
+SELECT *, 'table' AS source FROM deduped WHERE review_id NOT IN (SELECT review_id FROM latest_records)"""
+
+
 
 def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, n_rows) for review ids ingested more than once."""
