@@ -17,7 +17,9 @@ explicit size checks below choose broadcast joins from exact sizes.
 Thresholds may differ by group (a chunk, a state, a year): the group columns
 join the aggregation key and each row carries its group's threshold. SON
 phase 1 is the chunked case; phase 2 reruns the routine over all baskets,
-counting only phase-1 candidates.
+counting only phase-1 candidates. By default SON mines each chunk with
+FP-Growth and verifies all candidates in one containment-join pass; the
+level-wise forms of both phases remain available.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.thresholds import check_min_support, fpgrowth_fraction, scaled_threshold
 from basketry.operators.baskets import assign_chunks, chunk_sizes
+from basketry.operators.counting import count_support
 from basketry.sources.storage import Workspace
 
 ITEMSETS = T.StructType([
@@ -174,12 +177,17 @@ def apriori(baskets: DataFrame, min_support: int, workspace: Workspace, *, key_c
 
 
 def son_candidates(baskets: DataFrame, min_support: int, workspace: Workspace, *, key_col: str,
-                   n_chunks: int = 2, max_size: int | None = None) -> tuple[DataFrame, dict]:
+                   n_chunks: int = 2, max_size: int | None = None,
+                   local_miner: str = "fpgrowth") -> tuple[DataFrame, dict]:
     """SON phase 1: itemsets frequent within at least one chunk at its scaled threshold.
 
     Chunks come from the md5 of the basket key, so they do not depend on
-    physical partitioning. Returns the distinct candidates ``(itemset,
-    size)`` and the per-chunk ``{chunk_id: (n_baskets, local_support)}``.
+    physical partitioning; chunk ``c`` with ``n_c`` of ``N`` baskets uses
+    the threshold ``ceil(n_c * s / N)``. Each chunk is mined by FP-Growth
+    (``local_miner="fpgrowth"``) or all chunks at once by the level-wise
+    routine with the chunk in the grouping key (``"levelwise"``, also used
+    when ``max_size`` bounds the itemset size). Returns the distinct
+    candidates ``(itemset, size)`` and ``{chunk_id: (n_baskets, local_support)}``.
     """
     check_min_support(min_support)
     chunked = assign_chunks(baskets, key_col, n_chunks)
@@ -188,26 +196,38 @@ def son_candidates(baskets: DataFrame, min_support: int, workspace: Workspace, *
     chunks = {c: (n, scaled_threshold(n, n_total, min_support)) for c, n in sorted(sizes.items())}
     if not n_total:
         return baskets.sparkSession.createDataFrame([], CANDIDATES), chunks
-    lookup = F.create_map(*[F.lit(v) for c, (_, t) in chunks.items() for v in (c, t)])
-    chunked = chunked.withColumn("_local_support", F.element_at(lookup, F.col("chunk_id")))
-    local = frequent_levels(chunked, workspace.child("phase1"), key_col=key_col,
-                            threshold_col="_local_support", group_cols=["chunk_id"], max_size=max_size)
+    if local_miner == "fpgrowth" and max_size is None:
+        found = [fpgrowth(chunked.where(F.col("chunk_id") == c), t, workspace.child(f"chunk-{c}")).select("itemset", "size")
+                 for c, (_, t) in chunks.items()]
+        local = reduce(DataFrame.unionByName, found)
+    else:
+        lookup = F.create_map(*[F.lit(v) for c, (_, t) in chunks.items() for v in (c, t)])
+        chunked = chunked.withColumn("_local_support", F.element_at(lookup, F.col("chunk_id")))
+        local = frequent_levels(chunked, workspace.child("phase1"), key_col=key_col,
+                                threshold_col="_local_support", group_cols=["chunk_id"], max_size=max_size)
     candidates = workspace.save(local.select("itemset", "size").distinct(), "candidates")
     return candidates, chunks
 
 
 def son(baskets: DataFrame, min_support: int, workspace: Workspace, *, key_col: str, n_chunks: int = 2,
-        max_size: int | None = None) -> tuple[DataFrame, DataFrame]:
+        max_size: int | None = None, local_miner: str = "fpgrowth",
+        verify: str = "containment") -> tuple[DataFrame, DataFrame]:
     """Two-phase SON: chunk-local candidates, then their exact support over all baskets.
 
-    Candidates are closed under subsets, so phase 2 reuses the level-wise
-    routine and counts, at each size, only extensions that are candidates.
-    Returns ``(candidates, frequent)``.
+    Phase 2 is one pass over all baskets: with ``verify="containment"`` each
+    candidate is matched to the baskets that contain it by the anchored
+    containment join and counted; with ``"levelwise"`` the level-wise
+    routine reruns over all baskets counting only candidates (closed under
+    subsets). Returns ``(candidates, frequent)``.
     """
     candidates, _ = son_candidates(baskets, min_support, workspace, key_col=key_col,
-                                   n_chunks=n_chunks, max_size=max_size)
+                                   n_chunks=n_chunks, max_size=max_size, local_miner=local_miner)
     if not candidates.inputFiles():
         return candidates, baskets.sparkSession.createDataFrame([], ITEMSETS)
+    if verify == "containment":
+        counted = count_support(baskets, key_col, candidates.select("itemset"))
+        frequent = workspace.save(counted.where(F.col("support") >= F.lit(min_support)), "frequent")
+        return candidates, frequent
     frequent = frequent_levels(baskets, workspace.child("phase2"), key_col=key_col, min_support=min_support,
                                restrict_to=candidates, max_size=max_size)
     return candidates, frequent
