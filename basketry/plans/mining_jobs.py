@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import compare
+from basketry.operators.counting import count_support
 from basketry.operators.mining import CANDIDATES, ITEMSETS, apriori, fpgrowth, son, son_candidates
 from basketry.operators.ordering import with_rank
 from basketry.plans.common import (BUSINESS_FLOOR, BUSINESS_PER, QUALIFY_MORE_THAN, SON_CHUNKS, USER_FLOOR, USER_PER,
@@ -85,6 +86,21 @@ UNION ALL SELECT (2 * (SELECT kc FROM sizes) + 1 + 2 * k)::INTEGER, line FROM fr
 UNION ALL SELECT (2 * (SELECT kc FROM sizes) + 2 + 2 * k)::INTEGER, '' FROM frequent_groups
     WHERE k < (SELECT kf FROM sizes)"""
 
+# Reference SQL: the same report for business baskets.
+SON_REPORT_BY_BUSINESS_SQL = SON_REPORT_BY_USER_SQL.replace(USER_CTE, BUSINESS_CTE).replace(
+    "user_pairs", "business_pairs").replace("user_params", "business_params")
+
+# Reference SQL: each user-basket candidate with its exact support over all baskets.
+CANDIDATE_SUPPORT_SQL = "WITH RECURSIVE " + USER_CTE + ",\n" + chunk_candidates_cte(
+    "candidates", "user_pairs", "user_params") + """,
+user_lists AS (SELECT b, list(i) AS items FROM user_pairs GROUP BY b),
+counted AS (
+    SELECT c.itemset, count(u.b) AS support
+    FROM candidates c LEFT JOIN user_lists u ON list_has_all(u.items, c.itemset) GROUP BY c.itemset
+)
+SELECT itemset, len(itemset)::INTEGER AS size, support, support >= (SELECT s FROM user_params) AS frequent
+FROM counted"""
+
 # Reference SQL: A-Priori over user baskets of the typed reviews table.
 APRIORI_ITEMSETS_SQL = levelwise_sql(
     "review_rows AS (SELECT user_id, business_id FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL),\n"
@@ -166,6 +182,27 @@ def son_report_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_son_report(ws, candidates, frequent)
 
 
+def son_report_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_no, line) of the business-basket SON report, also written as one text file."""
+    ws, candidates, frequent = _son_run(spark, data_dir, "son-report-business", "business")
+    return _write_son_report(ws, candidates, frequent)
+
+
+def candidate_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(itemset, size, support, frequent): every first-phase SON candidate of user baskets with its exact support.
+
+    Shows how many chunk-local candidates the second phase rejects, the
+    price of the two-chunk split.
+    """
+    ws = workspace(spark, "candidate-support")
+    baskets, n, s, key = _baskets(spark, data_dir, ws, "user", False)
+    if not n:
+        return spark.createDataFrame([], "itemset array<string>, size int, support bigint, frequent boolean")
+    candidates, _ = son_candidates(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS)
+    counted = count_support(baskets, key, candidates.select("itemset"))
+    return counted.withColumn("frequent", F.col("support") >= F.lit(s))
+
+
 def son_qualified_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets of qualified user baskets (SON); writes the report and the itemset lines."""
     ws, candidates, frequent = _son_run(spark, data_dir, "son-qualified-users", "user", qualified=True)
