@@ -24,6 +24,7 @@ level-wise forms of both phases remain available.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -184,7 +185,7 @@ def son_candidates(baskets: DataFrame, min_support: int, workspace: Workspace, *
     Chunks come from the md5 of the basket key, so they do not depend on
     physical partitioning; chunk ``c`` with ``n_c`` of ``N`` baskets uses
     the threshold ``ceil(n_c * s / N)``. Each chunk is mined by FP-Growth
-    (``local_miner="fpgrowth"``) or all chunks at once by the level-wise
+    (``local_miner="fpgrowth"``, the chunks as concurrent Spark jobs) or all chunks at once by the level-wise
     routine with the chunk in the grouping key (``"levelwise"``, also used
     when ``max_size`` bounds the itemset size). Returns the distinct
     candidates ``(itemset, size)`` and ``{chunk_id: (n_baskets, local_support)}``.
@@ -201,8 +202,13 @@ def son_candidates(baskets: DataFrame, min_support: int, workspace: Workspace, *
     if not n_total:
         return baskets.sparkSession.createDataFrame([], CANDIDATES), chunks
     if local_miner == "fpgrowth" and max_size is None:
-        found = [fpgrowth(chunked.where(F.col("chunk_id") == c), t, workspace.child(f"chunk-{c}")).select("itemset", "size")
-                 for c, (_, t) in chunks.items()]
+        def mine_chunk(chunk):
+            c, (n, t) = chunk
+            return fpgrowth(chunked.where(F.col("chunk_id") == c), t, workspace.child(f"chunk-{c}"),
+                            n_baskets=n).select("itemset", "size")
+
+        with ThreadPoolExecutor(max_workers=len(chunks)) as pool:
+            found = list(pool.map(mine_chunk, chunks.items()))
         local = reduce(DataFrame.unionByName, found)
     else:
         lookup = F.create_map(*[F.lit(v) for c, (_, t) in chunks.items() for v in (c, t)])
@@ -239,11 +245,12 @@ def son(baskets: DataFrame, min_support: int, workspace: Workspace, *, key_col:
 
 
 def fpgrowth(baskets: DataFrame, min_support: int, workspace: Workspace,
-             num_partitions: int | None = None) -> DataFrame:
+             num_partitions: int | None = None, n_baskets: int | None = None) -> DataFrame:
     """FP-Growth (Spark ML's parallel FP-Growth) with an absolute support count.
 
     The count becomes the fraction ``(s - 0.5) / N``, which FP-Growth rounds
     back up to exactly ``s``; zero baskets or ``s > N`` give an empty result.
+    ``n_baskets`` may be passed when the caller already counted them.
     Items inside each itemset are sorted, as FP-Growth emits them in tree
     order. The result is written once so that later actions do not mine again.
     """
@@ -251,7 +258,7 @@ def fpgrowth(baskets: DataFrame, min_support: int, workspace: Workspace,
 
     check_min_support(min_support)
     items = baskets.select("items").where(F.col("items").isNotNull())
-    n = items.count()
+    n = items.count() if n_baskets is None else n_baskets
     if n == 0 or min_support > n:
         return baskets.sparkSession.createDataFrame([], ITEMSETS)
     params = {"itemsCol": "items", "minSupport": fpgrowth_fraction(min_support, n)}

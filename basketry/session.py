@@ -30,10 +30,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not _configured_checkpoint_dir(spark):
-        folder = tempfile.mkdtemp(prefix="basketry-ckpt-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    shared_dir(spark)
     return spark
 
 
@@ -48,11 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate and output tables below it, so that a lost
-    executor never takes a materialized level or report with it.
+    executor never takes a materialized level or report with it. A session
+    in local mode without the setting gets a fresh local folder; on a
+    cluster the setting is required.
     """
     value = _configured_checkpoint_dir(spark)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every executor can reach")
+        value = tempfile.mkdtemp(prefix="basketry-ckpt-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, value)
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")

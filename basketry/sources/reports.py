@@ -10,7 +10,7 @@ readable results; large results belong in Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,27 +47,28 @@ def son_report(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
     candidate sizes: line 1 is the title, size k sits on line 2k with a
     blank line after it, and the frequent section starts after the last
     candidate blank. An empty section has one empty group line and no
-    blank line ends the report.
+    blank line ends the report. The numbering runs over the group table
+    (one row per section and size), so the whole report is one plan.
     """
-    cand = _padded(report_lines(candidates).select("size", "line"))
-    freq = _padded(report_lines(frequent).select("size", "line"))
-    k_cand = cand.agg(F.max("size")).first()[0]
-    k_freq = freq.agg(F.max("size")).first()[0]
-    spark = candidates.sparkSession
-    titles = spark.createDataFrame(
-        [(1, "Candidates:"), (2 * k_cand + 2, "Frequent Itemsets:")], REPORT_LINES)
-    size = F.col("size")
-    cand_lines = cand.select((F.lit(2) * size).alias("line_no"), "line")
-    cand_blanks = cand.select((F.lit(2) * size + 1).alias("line_no"), F.lit("").alias("line"))
-    base = 2 * k_cand + 1
-    freq_lines = freq.select((F.lit(base) + F.lit(2) * size).alias("line_no"), "line")
-    freq_blanks = freq.where(size < k_freq).select(
-        (F.lit(base + 1) + F.lit(2) * size).alias("line_no"), F.lit("").alias("line"))
-    parts = [cand_lines, cand_blanks, freq_lines, freq_blanks]
-    out = titles
-    for part in parts:
-        out = out.unionByName(part.select(F.col("line_no").cast("int"), "line"))
-    return out
+    cand = _padded(report_lines(candidates).select("size", "line")).withColumn("section", F.lit(0))
+    freq = _padded(report_lines(frequent).select("size", "line")).withColumn("section", F.lit(1))
+    everything = Window.partitionBy(F.lit(0))
+    groups = (cand.unionByName(freq)
+              .withColumn("kc", F.max(F.when(F.col("section") == 0, F.col("size"))).over(everything))
+              .withColumn("kf", F.max(F.when(F.col("section") == 1, F.col("size"))).over(everything)))
+    size, kc, kf = F.col("size"), F.col("kc"), F.col("kf")
+    first_section = F.col("section") == 0
+
+    def row(line_no, line):
+        return F.struct(line_no.cast("int").alias("line_no"), line.alias("line"))
+
+    title = F.when(size == 1, row(F.when(first_section, F.lit(1)).otherwise(2 * kc + 2),
+                                  F.when(first_section, F.lit("Candidates:")).otherwise(F.lit("Frequent Itemsets:"))))
+    body = row(F.when(first_section, 2 * size).otherwise(2 * kc + 1 + 2 * size), F.col("line"))
+    blank = F.when(first_section | (size < kf),
+                   row(F.when(first_section, 2 * size + 1).otherwise(2 * kc + 2 + 2 * size), F.lit("")))
+    rows = groups.select(F.explode(F.array(title, body, blank)).alias("r")).where(F.col("r").isNotNull())
+    return rows.select("r.line_no", "r.line")
 
 
 def _padded(groups: DataFrame) -> DataFrame:

@@ -144,3 +144,12 @@ def test_grouped_thresholds(spark):
         members = [set(r["items"]) for r in rows if r["g"] == g]
         threshold = next(r["t"] for r in rows if r["g"] == g)
         assert by_group.get(g, {}) == brute_force_frequent(members, threshold)
+
+
+def test_empty_report_layout(spark):
+    empty = spark.createDataFrame([], "itemset array<string>, size int")
+    lines = [r["line"] for r in son_report(empty, empty).orderBy("line_no").collect()]
+    assert lines == ["Candidates:", "", "", "Frequent Itemsets:", ""]
+    one = spark.createDataFrame([(["a"], 1)], "itemset array<string>, size int")
+    lines = [(r["line_no"], r["line"]) for r in son_report(one, empty).orderBy("line_no").collect()]
+    assert lines == [(1, "Candidates:"), (2, "('a')"), (3, ""), (4, "Frequent Itemsets:"), (5, "")]
