@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.plans.common import STATE, review_pairs, state_businesses, workspace
 from basketry.sources import reviews as json_lines
 from basketry.sources.interactions import read_interactions_csv, write_interactions_csv
+from basketry.sources.reviews import read_json_records
 from basketry.plans.parsing import REVIEW_LINES_CTE
 from basketry.sources.tables import read_table
 
@@ -62,3 +63,23 @@ def extract_drop_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = ws.path("interactions.csv")
     write_interactions_csv(rows, path)
     return read_interactions_csv(spark, path)
+
+
+# Only these keys of the JSON records are read; every other key is ignored.
+BUSINESS_KEYS = "business_id string, state string"
+REVIEW_KEYS = "business_id string, user_id string"
+
+
+def extract_from_json(spark: SparkSession, business_path: str, review_path: str, output_path: str,
+                      state: str = STATE) -> DataFrame:
+    """Interactions of reviews of ``state`` businesses from JSON-lines files of records.
+
+    Both files are read with explicit schemas of the two keys each needs
+    (the filter on ``state`` reaches the JSON scan); the rows are written as
+    headed CSV at ``output_path`` and read back.
+    """
+    businesses = read_json_records(spark, business_path, BUSINESS_KEYS)
+    reviews = read_json_records(spark, review_path, REVIEW_KEYS)
+    rows = extract_interactions(reviews, businesses.where(F.col("state") == state))
+    write_interactions_csv(rows, output_path)
+    return read_interactions_csv(spark, output_path)

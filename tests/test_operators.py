@@ -100,6 +100,7 @@ def test_maximal_closed_and_rules(spark):
 
 
 def test_review_cleaning(spark):
+    # Review and business records made up for the test.
     cols = "review_id string, user_id string, business_id string, stars int, useful int, funny int, cool int, text string, date timestamp"
     rows = [("r1", "u1", "b1", 5, 0, 0, 0, "t", None), ("r1", "u1", "b1", 5, 0, 0, 0, "t", None),
             ("r2", "u2", "zz", 3, 0, 0, 0, None, None), ("r3", "u3", None, None, 0, 0, 0, "", None)]

@@ -22,6 +22,7 @@ def _lines(spark, texts, file="f.csv"):
 
 
 def test_interaction_edge_cases(spark):
+    # Malformed CSV lines made up for the test.
     texts = ["user_id,business_id", "u1,a", "user_id,business_id", "u2,", 'u3,"x,y"', "u4, b", "u5,c,extra", "u6", "",
              'u7,"say ""hi"""']
     lines = _lines(spark, [t + "\r" for t in texts])
@@ -104,6 +105,7 @@ def test_json_reader_with_schema(spark):
 
 
 def test_saved_itemset_lines(spark):
+    # Saved lines made up for the test, with stray carriage returns and padding.
     texts = ["'a', 'b'", "\"o'neil-place\", '12'", "'1'\r", "'x'  \t", "", "'a', 'b'"]
     lines = spark.createDataFrame([("run", i + 1, t) for i, t in enumerate(texts)], "run_id string, line_no int, line string")
     loaded = {r["line_no"]: (r["itemset"], r["size"]) for r in itemset_text.load_saved_itemsets(lines).collect()}
