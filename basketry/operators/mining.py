@@ -61,25 +61,26 @@ def empty_itemsets(spark, group_cols: tuple[str, ...] = (), group_types: dict |
 
 
 def _save_level(workspace: Workspace, k: int, counted: DataFrame, ext: DataFrame | None,
-                groups: list[str], keys: list[str]) -> tuple[DataFrame, DataFrame | None, bool]:
+                groups: list[str], keys: list[str], carry: dict[str, str],
+                can_grow=None) -> tuple[DataFrame, DataFrame | None, bool]:
     """Write level ``k`` and the rows that extend it in one job.
 
     ``counted`` holds the itemsets meeting their threshold; ``ext`` the
-    per-basket rows ``(*keys, itemset, rest)`` of this level. The rows whose
-    itemset is frequent and that can still grow become the next state. Both
-    go to one table partitioned by ``kind``; the semi join reads the level
-    aggregate inside the same job, and adaptive execution broadcasts it when
-    its measured size allows. Emptiness is read from the written files
-    (a partition with no rows has no folder), so no counting job runs.
+    per-basket rows ``(*keys, itemset, *carry)`` of this level. The rows
+    whose itemset is frequent (and that ``can_grow``) become the next state.
+    Both go to one table partitioned by ``kind``; the semi join reads the
+    level aggregate inside the same job, and adaptive execution broadcasts
+    it when its measured size allows. Emptiness is read from the written
+    files (a partition with no rows has no folder), so no counting job runs.
     """
     level_rows = counted.select(F.lit("level").alias("kind"), *keys, "itemset", "support",
-                                F.lit(None).cast("array<string>").alias("rest"))
+                                *[F.lit(None).cast(t).alias(c) for c, t in carry.items()])
     parts = level_rows
     if ext is not None:
-        state_rows = (ext.where(F.size("rest") > 0)
-                      .join(counted.select(*groups, "itemset"), [*groups, "itemset"], "left_semi")
+        growing = ext if can_grow is None else ext.where(can_grow)
+        state_rows = (growing.join(counted.select(*groups, "itemset"), [*groups, "itemset"], "left_semi")
                       .select(F.lit("state").alias("kind"), *keys, "itemset",
-                              F.lit(None).cast("long").alias("support"), "rest"))
+                              F.lit(None).cast("long").alias("support"), *carry))
         parts = level_rows.unionByName(state_rows)
     target = workspace.path(f"level-{k}")
     parts.write.mode("overwrite").partitionBy("kind").parquet(target)
@@ -88,12 +89,16 @@ def _save_level(workspace: Workspace, k: int, counted: DataFrame, ext: DataFrame
     found = bool(level.inputFiles())
     state = None
     if ext is not None and found:
-        state = saved.where(F.col("kind") == "state").select(*keys, F.col("itemset").alias("prefix"), "rest")
+        state = saved.where(F.col("kind") == "state").select(*keys, F.col("itemset").alias("prefix"), *carry)
         if not state.inputFiles():
             state = None
     return level, state, found
 
 
+# Baskets with more distinct items than this are mined in the long layout.
+LONG_BASKET_ITEMS = 5_000
+
+
 def frequent_levels(
     baskets: DataFrame,
     workspace: Workspace,
@@ -105,6 +110,7 @@ def frequent_levels(
     max_size: int | None = None,
     restrict_to: DataFrame | None = None,
     restrict_count: int | None = None,
+    layout: str = "auto",
 ) -> DataFrame:
     """All itemsets held by at least their threshold of baskets, of every size.
 
@@ -113,6 +119,14 @@ def frequent_levels(
     ``threshold_col`` (constant within a group). ``restrict_to`` limits
     counting to the given itemsets (closed under subsets), and ``max_size``
     stops after that size. Returns ``(*group_cols, itemset, size, support)``.
+
+    ``layout="arrays"`` keeps each state row's remaining basket items in an
+    array and grows prefixes by exploding it. ``layout="long"`` keeps only
+    ``(basket, prefix)`` and joins the basket's frequent items on the basket
+    key at every level, so one enormous basket is split across tasks by
+    adaptive skew-join handling instead of being expanded in one task.
+    ``"auto"`` picks the long layout when some basket holds more than
+    ``LONG_BASKET_ITEMS`` items.
     """
     groups = list(group_cols)
     if threshold_col is None:
@@ -121,6 +135,9 @@ def frequent_levels(
         threshold = F.col(threshold_col).cast("long")
     keys = [*groups, "_ms"]
     base = baskets.where(F.size("items") > 0).select(key_col, *groups, threshold.alias("_ms"), "items")
+    if layout == "auto":
+        largest = base.agg(F.max(F.size("items"))).first()[0] or 0
+        layout = "long" if largest > LONG_BASKET_ITEMS else "arrays"
 
     allowed = None
     if restrict_to is not None:
@@ -142,25 +159,44 @@ def frequent_levels(
     singles = keep_allowed(base.select(key_col, *keys, F.explode("items").alias("item"))
                            .select(key_col, *keys, F.array("item").alias("itemset")), 1)
     level_1 = counted(singles)
-    first_state = None
-    if grow:
-        kept = singles.join(level_1.select(*groups, "itemset"), [*groups, "itemset"], "left_semi")
-        restricted = (kept.groupBy(key_col, *keys)
-                      .agg(F.array_sort(F.collect_list(F.col("itemset")[0])).alias("items"))
-                      .where(F.size("items") >= 2))
-        first_state = (restricted.select(*keys, F.posexplode("items").alias("pos", "item"), "items")
-                       .select(*keys, F.array("item").alias("itemset"),
-                               F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1).alias("rest")))
-    level, state, _ = _save_level(workspace, 1, level_1, first_state, groups, keys)
+
+    if layout == "long":
+        carry = {key_col: baskets.schema[key_col].dataType.simpleString()}
+        level, state, _ = _save_level(workspace, 1, level_1, singles if grow else None, groups, keys, carry)
+        items = None if state is None else state.select(key_col, *groups, F.col("prefix")[0].alias("_next"))
+
+        def extend(state: DataFrame) -> DataFrame:
+            joined = state.join(items, [key_col, *groups])
+            return (joined.where(F.col("_next") > F.element_at("prefix", -1))
+                    .select(*keys, F.array_append("prefix", F.col("_next")).alias("itemset"), key_col))
+        can_grow = None
+    else:
+        carry = {"rest": "array<string>"}
+        first_state = None
+        if grow:
+            kept = singles.join(level_1.select(*groups, "itemset"), [*groups, "itemset"], "left_semi")
+            restricted = (kept.groupBy(key_col, *keys)
+                          .agg(F.array_sort(F.collect_list(F.col("itemset")[0])).alias("items"))
+                          .where(F.size("items") >= 2))
+            first_state = (restricted.select(*keys, F.posexplode("items").alias("pos", "item"), "items")
+                           .select(*keys, F.array("item").alias("itemset"),
+                                   F.slice("items", F.col("pos") + 2,
+                                           F.size("items") - F.col("pos") - 1).alias("rest")))
+        can_grow = F.size("rest") > 0
+        level, state, _ = _save_level(workspace, 1, level_1, first_state, groups, keys, carry, can_grow)
+
+        def extend(state: DataFrame) -> DataFrame:
+            return (state.select(*keys, "prefix", F.posexplode("rest").alias("pos", "item"), "rest")
+                    .select(*keys, F.array_append("prefix", F.col("item")).alias("itemset"),
+                            F.slice("rest", F.col("pos") + 2, F.size("rest") - F.col("pos") - 1).alias("rest")))
+
     levels = [level]
     k = 2
     while state is not None:
-        ext = (state.select(*keys, "prefix", F.posexplode("rest").alias("pos", "item"), "rest")
-               .select(*keys, F.array_append("prefix", F.col("item")).alias("itemset"),
-                       F.slice("rest", F.col("pos") + 2, F.size("rest") - F.col("pos") - 1).alias("rest")))
-        ext = keep_allowed(ext, k)
+        ext = keep_allowed(extend(state), k)
         last = max_size is not None and k >= max_size
-        level, state, found = _save_level(workspace, k, counted(ext), None if last else ext, groups, keys)
+        level, state, found = _save_level(workspace, k, counted(ext), None if last else ext, groups, keys,
+                                          carry, can_grow)
         if not found:
             break
         levels.append(level)
