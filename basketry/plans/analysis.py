@@ -187,7 +187,7 @@ def _user_frequent(spark: SparkSession, data_dir: str, job: str, miner: str = "f
     if not n:
         return ws, baskets, n, 0, spark.createDataFrame([], ITEMSETS)
     s = user_support(n)
-    return ws, baskets, n, s, mine(baskets, s, ws, "user_id", miner)
+    return ws, baskets, n, s, mine(baskets, s, ws, "user_id", miner, n_baskets=n)
 
 
 def support_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,14 +132,14 @@ def saved_baskets(rows: DataFrame, basket_col: str, item_col: str, ws: Workspace
     baskets = build_baskets(rows, basket_col, item_col)
     if more_than is not None:
         baskets = filter_baskets(baskets, more_than)
-    saved = ws.save(baskets, "baskets")
-    return saved, saved.count()
+    return ws.save_counted(baskets, "baskets")
 
 
-def mine(baskets: DataFrame, min_support: int, ws: Workspace, key_col: str, miner: str = "apriori") -> DataFrame:
+def mine(baskets: DataFrame, min_support: int, ws: Workspace, key_col: str, miner: str = "apriori",
+         n_baskets: int | None = None) -> DataFrame:
     """Frequent itemsets with one of the exact miners (all give the same rows)."""
     if miner == "fpgrowth":
-        return fpgrowth(baskets, min_support, ws)
+        return fpgrowth(baskets, min_support, ws, n_baskets=n_baskets)
     if miner == "son":
         return son(baskets, min_support, ws, key_col=key_col, n_chunks=SON_CHUNKS)[1]
     return apriori(baskets, min_support, ws, key_col=key_col)

@@ -221,7 +221,7 @@ def son_qualified_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fpgrowth_run(spark: SparkSession, data_dir: str, job: str, orientation: str, qualified: bool = False):
     ws = workspace(spark, job)
     baskets, n, s, _ = _baskets(spark, data_dir, ws, orientation, qualified)
-    return ws, fpgrowth(baskets, s, ws)
+    return ws, fpgrowth(baskets, s, ws, n_baskets=n)
 
 
 def fpgrowth_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +255,7 @@ def compare_son_fpgrowth(spark: SparkSession, data_dir: str) -> DataFrame:
     lines_path = ws.path("son-itemsets.txt")
     itemset_text.write_itemset_lines(frequent, lines_path)
     left = itemset_text.read_itemset_lines(spark, lines_path)
-    right = fpgrowth(baskets, s, ws)
+    right = fpgrowth(baskets, s, ws, n_baskets=n)
     order = [F.col("size"), F.col("itemset")]
     left_ranked = with_rank(left.select("itemset", "size"), order, ws, "left-ranked", "position")
     right_ranked = with_rank(right.select("itemset", "size"), order, ws, "right-ranked", "position")

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.session import shared_dir
 
@@ -32,5 +33,11 @@ class Workspace:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def save_counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """Like :meth:`save`, also returning the number of rows written (observed during the write)."""
+        observation = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+        saved = self.save(df.observe(observation, F.count(F.lit(1)).alias("n")), name)
+        return saved, int(observation.get["n"])
+
     def child(self, name: str) -> "Workspace":
         return Workspace(self.spark, name, root=self.root)
