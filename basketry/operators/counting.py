@@ -55,15 +55,29 @@ def pairs_of(baskets: DataFrame, key_col: str | None = None) -> DataFrame:
         F.explode(F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)).alias("item_b"))
 
 
-def pair_counts(baskets: DataFrame, key_col: str, min_support: int) -> DataFrame:
+def pair_counts(baskets: DataFrame, key_col: str, min_support: int, layout: str = "auto",
+                long_above: int = 5_000) -> DataFrame:
     """(item_a, item_b, support) for co-occurring pairs of frequent items, ``item_a < item_b``.
 
     Baskets are first cut down to frequent items (the A-Priori principle),
-    so infrequent items never enter the pair enumeration.
+    so infrequent items never enter the pair enumeration. Pairs come from
+    exploding each basket's array, or, when some basket holds more than
+    ``long_above`` items (``layout="auto"``) or with ``layout="long"``, from
+    a self-join of (basket, item) rows on the basket key, which adaptive
+    execution splits across tasks for a huge basket.
     """
-    restricted = restrict_baskets(baskets, key_col, frequent_items(baskets, key_col, min_support))
-    return (pairs_of(restricted.where(F.col("n_items") >= 2))
-            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support")))
+    frequent = frequent_items(baskets, key_col, min_support)
+    if layout == "auto":
+        layout = "long" if (baskets.agg(F.max(F.size("items"))).first()[0] or 0) > long_above else "arrays"
+    if layout == "long":
+        rows = basket_items(baskets, key_col).join(frequent.select("item"), "item", "left_semi")
+        left = rows.withColumnRenamed("item", "item_a")
+        right = rows.withColumnRenamed("item", "item_b")
+        pairs = left.join(right, key_col).where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
+    else:
+        restricted = restrict_baskets(baskets, key_col, frequent)
+        pairs = pairs_of(restricted.where(F.col("n_items") >= 2))
+    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
 
 
 def match_itemsets(baskets: DataFrame, key_col: str, itemsets: DataFrame) -> DataFrame:
