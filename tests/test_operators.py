@@ -123,3 +123,21 @@ def test_review_cleaning(spark):
     again = cleaning.merge_by_key(merged, new)
     assert {(r["review_id"], r["source"]) for r in merged.collect()} == {("r1", "table"), ("r2", "drop"), ("r3", "table")}
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_extraction_multiplies_repeats(spark):
+    from collections import Counter
+
+    from basketry.plans.extraction import extract_interactions
+
+    # Business and review records made up for the test.
+    businesses = spark.createDataFrame([("b1", "NV"), ("b2", "AZ"), ("b3", "nv"), ("b4", None)],
+                                       "business_id string, state string")
+    reviews = spark.createDataFrame([("u1", "b1"), ("u1", "b1"), ("u2", "b1"), ("u2", "b2"), ("u3", "b3"),
+                                     ("u3", "b4"), ("u4", "b9"), (None, "b1")], "user_id string, business_id string")
+    nv = businesses.where(F.col("state") == "NV")
+    rows = Counter(tuple(r) for r in extract_interactions(reviews, nv).collect())
+    assert rows == Counter({("u1", "b1"): 2, ("u2", "b1"): 1})
+    doubled = nv.unionByName(nv)
+    rows = Counter(tuple(r) for r in extract_interactions(reviews, doubled).collect())
+    assert rows == Counter({("u1", "b1"): 4, ("u2", "b1"): 2})
