@@ -55,11 +55,6 @@ def sized_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) ->
     return F.broadcast(df) if n_rows <= limit else df
 
 
-def empty_itemsets(spark, group_cols: tuple[str, ...] = (), group_types: dict | None = None) -> DataFrame:
-    fields = [T.StructField(c, (group_types or {}).get(c, T.StringType())) for c in group_cols]
-    return spark.createDataFrame([], T.StructType(fields + ITEMSETS.fields))
-
-
 def _save_level(workspace: Workspace, k: int, counted: DataFrame, ext: DataFrame | None,
                 groups: list[str], keys: list[str], carry: dict[str, str],
                 can_grow=None) -> tuple[DataFrame, DataFrame | None, bool]:

@@ -12,16 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketry.functions.itemsets import render_tuple, require_text_safe
 
-REPORT_LINES = T.StructType([
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()),
-])
-
-
 def report_lines(itemsets: DataFrame) -> DataFrame:
     """(size, n_itemsets, line): one group line per itemset size.
 
