@@ -90,6 +90,9 @@ UNION ALL SELECT (2 * (SELECT kc FROM sizes) + 2 + 2 * k)::INTEGER, '' FROM freq
 SON_REPORT_BY_BUSINESS_SQL = SON_REPORT_BY_USER_SQL.replace(USER_CTE, BUSINESS_CTE).replace(
     "user_pairs", "business_pairs").replace("user_params", "business_params")
 
+# Reference SQL: the same report for qualified user baskets.
+SON_REPORT_QUALIFIED_USERS_SQL = SON_REPORT_BY_USER_SQL.replace(USER_CTE, QUALIFIED_USER_CTE)
+
 # Reference SQL: each user-basket candidate with its exact support over all baskets.
 CANDIDATE_SUPPORT_SQL = "WITH RECURSIVE " + USER_CTE + ",\n" + chunk_candidates_cte(
     "candidates", "user_pairs", "user_params") + """,
@@ -188,6 +191,12 @@ def son_report_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_son_report(ws, candidates, frequent)
 
 
+def son_report_qualified_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_no, line) of the report of the qualified-user SON run, also written as one text file."""
+    ws, candidates, frequent = _son_run(spark, data_dir, "son-report-qualified-users", "user", qualified=True)
+    return _write_son_report(ws, candidates, frequent)
+
+
 def candidate_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """(itemset, size, support, frequent): every first-phase SON candidate of user baskets with its exact support.
 
