@@ -46,14 +46,14 @@ def classify_interaction_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is null for a line that yields an interaction row, else one of
     ``header`` (equal to its file's first line), ``empty``, ``short`` (fewer
-    than two fields) or ``empty_field``. The header of each file is found by
-    a partial aggregate per file joined back on the file name, which stays
-    balanced however large one file is.
+    than two fields) or ``empty_field``. Line numbers start at 1 in every
+    file, so the header of each file is its line 1: a filter that reaches the
+    scan, leaving one row per file to join back on the file name.
     """
     text = drop_final_cr(F.col("line"))
-    firsts = (lines.groupBy("file")
-              .agg(F.min_by("line", "line_no").alias("_first"))
-              .select("file", drop_final_cr(F.col("_first")).alias("_header")))
+    firsts = (lines.where(F.col("line_no") == 1)
+              .groupBy("file")
+              .agg(F.min(drop_final_cr(F.col("line"))).alias("_header")))
     with_text = lines.withColumn("_text", text).join(firsts, "file", "left")
     f1, rest1 = _leading_field(F.col("_text"))
     tail = F.substring(F.col("_rest1"), F.lit(2), F.length(F.col("_rest1")))
