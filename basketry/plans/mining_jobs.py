@@ -104,6 +104,9 @@ counted AS (
 SELECT itemset, len(itemset)::INTEGER AS size, support, support >= (SELECT s FROM user_params) AS frequent
 FROM counted"""
 
+# Reference SQL: each qualified-user candidate with its exact support over the qualified baskets.
+CANDIDATE_SUPPORT_QUALIFIED_USERS_SQL = CANDIDATE_SUPPORT_SQL.replace(USER_CTE, QUALIFIED_USER_CTE)
+
 # Reference SQL: A-Priori over user baskets of the typed reviews table.
 APRIORI_ITEMSETS_SQL = levelwise_sql(
     "review_rows AS (SELECT user_id, business_id FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL),\n"
@@ -197,19 +200,33 @@ def son_report_qualified_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_son_report(ws, candidates, frequent)
 
 
+def _candidate_support(spark: SparkSession, data_dir: str, job: str, qualified: bool) -> DataFrame:
+    ws = workspace(spark, job)
+    baskets, n, s, key = _baskets(spark, data_dir, ws, "user", qualified)
+    if not n:
+        return spark.createDataFrame([], "itemset array<string>, size int, support bigint, frequent boolean")
+    candidates, _ = son_candidates(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS)
+    counted = count_support(baskets, key, candidates.select("itemset"))
+    return counted.withColumn("frequent", F.col("support") >= F.lit(s))
+
+
 def candidate_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """(itemset, size, support, frequent): every first-phase SON candidate of user baskets with its exact support.
 
     Shows how many chunk-local candidates the second phase rejects, the
     price of the two-chunk split.
     """
-    ws = workspace(spark, "candidate-support")
-    baskets, n, s, key = _baskets(spark, data_dir, ws, "user", False)
-    if not n:
-        return spark.createDataFrame([], "itemset array<string>, size int, support bigint, frequent boolean")
-    candidates, _ = son_candidates(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS)
-    counted = count_support(baskets, key, candidates.select("itemset"))
-    return counted.withColumn("frequent", F.col("support") >= F.lit(s))
+    return _candidate_support(spark, data_dir, "candidate-support", qualified=False)
+
+
+def candidate_support_qualified_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for qualified user baskets (more than five raw rows).
+
+    Few baskets qualify, so the support floor dominates and the chunk
+    thresholds are lowest relative to the basket count: this run has the
+    most chunk-local candidates that the second phase rejects.
+    """
+    return _candidate_support(spark, data_dir, "candidate-support-qualified", qualified=True)
 
 
 def son_qualified_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ MINING = [
     (mining_jobs.son_report_by_business, mining_jobs.SON_REPORT_BY_BUSINESS_SQL),
     (mining_jobs.son_report_qualified_users, mining_jobs.SON_REPORT_QUALIFIED_USERS_SQL),
     (mining_jobs.candidate_support, mining_jobs.CANDIDATE_SUPPORT_SQL),
+    (mining_jobs.candidate_support_qualified_users, mining_jobs.CANDIDATE_SUPPORT_QUALIFIED_USERS_SQL),
     (mining_jobs.son_qualified_businesses, mining_jobs.FREQUENT_QUALIFIED_BUSINESSES_SQL),
     (mining_jobs.fpgrowth_by_user, mining_jobs.FREQUENT_BY_USER_SQL),
     (mining_jobs.fpgrowth_by_business, mining_jobs.FREQUENT_BY_BUSINESS_SQL),
