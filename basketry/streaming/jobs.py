@@ -14,6 +14,7 @@ from those pairs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,3 +183,29 @@ def deduped_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
     """(review_id, file, line_no, user_id, business_id, stars, date) of first arrivals."""
     firsts = UpsertLog(f"{state_dir}/first_arrivals").latest(spark, ["review_id"], _FIRST)
     return firsts.select("review_id", "first.*")
+
+
+# Upsert logs of the update-mode jobs: folder name, key columns and row schema.
+UPSERT_LOGS = {
+    "pair_counts": (["business_id", "user_id"], _PAIR_COUNT),
+    "user_counts": (["user_id", "business_id"], _USER_COUNT),
+    "day_counts": (["day", "business_id", "review_id"], _DAY_COUNT),
+    "first_arrivals": (["review_id"], _FIRST),
+}
+
+
+def compact_upsert_logs(spark: SparkSession, state_dir: str) -> dict[str, int | None]:
+    """Snapshot every upsert log present under ``state_dir``; returns the batch id each snapshot runs through.
+
+    Run it between scheduled runs (while no job writes to the folder), so
+    that readers start from the snapshot instead of every batch written.
+    """
+    done = {}
+    for name, (keys, schema) in UPSERT_LOGS.items():
+        log = UpsertLog(f"{state_dir}/{name}")
+        try:
+            spark.read.schema(schema).parquet(log.path)
+        except AnalysisException:
+            continue
+        done[name] = log.compact(spark, keys, schema)
+    return done

@@ -6,7 +6,7 @@ from collections import Counter
 
 from basketry.sources.storage import Workspace
 from basketry.streaming import jobs
-from basketry.streaming.sinks import run_available
+from basketry.streaming.sinks import UpsertLog, run_available
 
 # Review deliveries made up for the test: repeats, an edit, a late record, bad lines and a CR.
 FIRST = [
@@ -48,6 +48,9 @@ def test_streams_survive_a_restart(spark):
     _land(spark, landing, "drop-000.json", FIRST)
     for start in starts.values():
         _run(start())
+    compacted = jobs.compact_upsert_logs(spark, state)
+    assert set(compacted) == {"pair_counts", "day_counts", "first_arrivals"}
+    assert all(batch is not None for batch in compacted.values())
     _land(spark, landing, "drop-001.json", SECOND)
     for start in starts.values():
         _run(start())
@@ -86,3 +89,32 @@ def test_watermark_drops_only_late_records(spark):
     assert ("2023-01-01", "b1") not in counts
     assert counts.get(("2024-05-01", "b1")) == 2
     assert all(n >= 1 for n in counts.values())
+
+
+def test_upsert_log_reads_the_same_after_compaction(spark):
+    ws = Workspace(spark, "t-upsert")
+    log = UpsertLog(ws.path("log"))
+    schema = jobs._PAIR_COUNT
+    keys = ["business_id", "user_id"]
+
+    def batch(batch_id, rows):
+        log(spark.createDataFrame(rows, schema), batch_id)
+
+    def current():
+        return sorted(tuple(r) for r in log.latest(spark, keys, schema).collect())
+
+    batch(0, [("b1", "u1", 1), ("b1", "u2", 2)])
+    batch(1, [("b1", "u1", 3)])
+    assert log.compact(spark, keys, schema) == 1
+    assert current() == [("b1", "u1", 3), ("b1", "u2", 2)]
+    batch(2, [("b1", "u2", 5), ("b2", "u1", 1)])
+    batch(2, [("b1", "u2", 4), ("b2", "u1", 1)])
+    assert current() == [("b1", "u1", 3), ("b1", "u2", 4), ("b2", "u1", 1)]
+    assert log.compact(spark, keys, schema) == 2
+    batch(3, [("b1", "u1", 7)])
+    assert current() == [("b1", "u1", 7), ("b1", "u2", 4), ("b2", "u1", 1)]
+
+
+def test_compaction_of_an_empty_state_folder(spark):
+    ws = Workspace(spark, "t-upsert-empty")
+    assert jobs.compact_upsert_logs(spark, ws.path("state")) == {}
