@@ -91,9 +91,11 @@ def merge_by_key(old: DataFrame, new: DataFrame, key_col: str = "review_id") ->
 
     Rows from ``new`` are tagged ``drop``, kept ``old`` rows ``table``.
     Merging the result again with the same ``new`` gives the same table.
+    The incoming keys are made distinct first (reduced map-side), so a key
+    delivered many times crosses the shuffle of the anti join once.
     """
     columns = [c for c in old.columns if c != "source"]
     incoming = new.select(*columns).withColumn("source", F.lit("drop"))
-    kept = (old.select(*columns).join(new.select(key_col), key_col, "left_anti")
+    kept = (old.select(*columns).join(new.select(key_col).distinct(), key_col, "left_anti")
             .select(*columns).withColumn("source", F.lit("table")))
     return incoming.unionByName(kept)
