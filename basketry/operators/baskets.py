@@ -22,16 +22,24 @@ def build_baskets(rows: DataFrame, basket_col: str, item_col: str, keep_repeats:
 
     ``items`` is sorted ascending in binary string order; it holds every row's
     item when ``keep_repeats`` is set (so its length is ``n_rows``) and the
-    distinct items otherwise. One aggregate builds it: sets are merged
-    map-side before the shuffle, so repeated rows never cross the network
-    twice.
+    distinct items otherwise. Distinct baskets take one aggregate: sets are
+    merged map-side before the shuffle, so repeated rows never cross the
+    network twice. With repeats, rows are first counted per (basket, item)
+    map-side, so a pair repeated many times crosses the shuffle as one row
+    and a busy basket's group holds its distinct items with their counts;
+    the repeats are written out only in the final projection.
     """
     pairs = non_null_pairs(rows, basket_col, item_col)
-    collected = F.collect_list(item_col) if keep_repeats else F.collect_set(item_col)
+    if keep_repeats:
+        runs = pairs.groupBy(basket_col, item_col).agg(F.count(F.lit(1)).alias("_c"))
+        grouped = runs.groupBy(basket_col).agg(
+            F.sum("_c").cast("long").alias("n_rows"),
+            F.array_sort(F.collect_list(F.struct(item_col, "_c"))).alias("_runs"))
+        items = F.flatten(F.transform("_runs", lambda run: F.array_repeat(run[item_col], run["_c"].cast("int"))))
+        return grouped.select(basket_col, "n_rows", items.alias("items"), F.size("_runs").cast("int").alias("n_items"))
     grouped = pairs.groupBy(basket_col).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.array_sort(collected).alias("items"))
-    n_items = F.size(F.array_distinct("items")) if keep_repeats else F.size("items")
-    return grouped.withColumn("n_items", n_items.cast("int"))
+        F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_set(item_col)).alias("items"))
+    return grouped.withColumn("n_items", F.size("items").cast("int"))
 
 
 def filter_baskets(baskets: DataFrame, more_than: int) -> DataFrame:

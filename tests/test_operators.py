@@ -27,6 +27,19 @@ def test_duplicates_and_qualification(spark):
     assert with_repeats["u1"]["items"] == ["a", "a", "a"] and with_repeats["u1"]["n_items"] == 1
 
 
+def test_repeated_items_match_brute_force(spark):
+    rows = [("u1", "b"), ("u1", " b"), ("u1", "b"), ("u1", "a"), ("u1", "b"), ("u2", "100"), ("u2", "98"),
+            ("u2", "98"), ("u3", None), (None, "a"), ("u4", "z")]
+    df = spark.createDataFrame(rows, "user_id string, business_id string")
+    got = {r["user_id"]: (r["n_rows"], list(r["items"]), r["n_items"])
+           for r in basket_ops.build_baskets(df, "user_id", "business_id", keep_repeats=True).collect()}
+    want = {}
+    for user, item in rows:
+        if user is not None and item is not None:
+            want.setdefault(user, []).append(item)
+    assert got == {u: (len(items), sorted(items), len(set(items))) for u, items in want.items()}
+
+
 def test_basket_stats_on_empty_input(spark):
     empty = spark.createDataFrame([], "user_id string, business_id string")
     assert tuple(basket_ops.basket_stats(empty, "user_id", "business_id", 5).first()) == (0, 0, 0, 0)
