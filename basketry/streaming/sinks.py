@@ -62,12 +62,14 @@ class UpsertLog:
         Each key keeps the id of the batch its row came from, so a snapshot
         reads like one more batch. Batches written later are read on top of
         it; a replayed batch after the snapshot is overwritten as before.
-        Nothing is deleted: older batch folders stay where they are.
+        Nothing is deleted: older batch folders stay where they are. With
+        no batch after the newest snapshot, that snapshot stays as it is
+        (it is never rewritten while being read).
         """
         logged = self._logged(spark, schema)
         through = logged.agg(F.max("batch_id")).first()[0]
-        if through is None:
-            return None
+        if through is None or through == self._newest_snapshot(spark):
+            return through
         values = [c for c in schema.fieldNames() if c not in key_cols and c != "batch_id"]
         current = (logged.where(F.col("batch_id") <= through).groupBy(*key_cols)
                    .agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v"))
