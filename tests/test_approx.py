@@ -54,6 +54,9 @@ def test_sampled_itemsets_are_truly_frequent(spark, medium_dir):
     assert found
     for r in found:
         assert exact[tuple(r["itemset"])] == r["support"]
+        assert r["sample_support"] <= r["support"]
+    # Recall on these tables is about 0.95 (half the baskets, threshold lowered to 0.8 of scale).
+    assert len({tuple(r["itemset"]) for r in found}) >= 0.85 * len(exact)
 
 
 def _user_baskets(spark, data_dir):
