@@ -7,7 +7,7 @@ items. Rows with a null key or item are dropped first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import md5_chunk
@@ -81,6 +81,18 @@ def assign_chunks(baskets: DataFrame, key_col: str, n_chunks: int) -> DataFrame:
     return baskets.withColumn("chunk_id", md5_chunk(F.col(key_col), n_chunks))
 
 
+def chunk_count_metrics(key_col: str, n_chunks: int) -> list[Column]:
+    """Aggregates counting the baskets of each chunk, to be observed while the baskets are written."""
+    chunk = md5_chunk(F.col(key_col), n_chunks)
+    return [F.count(F.when(chunk == c, 1)).alias(f"chunk_{c}") for c in range(n_chunks)]
+
+
+def observed_chunk_sizes(observed: dict, n_chunks: int) -> dict[int, int]:
+    """Baskets per non-empty chunk from the observed ``chunk_count_metrics``, as :func:`chunk_sizes` gives."""
+    sizes = {c: int(observed[f"chunk_{c}"]) for c in range(n_chunks)}
+    return {c: n for c, n in sizes.items() if n}
+
+
 def chunk_sizes(chunked: DataFrame) -> dict[int, int]:
     """Baskets per chunk, collected to the driver (at most one row per chunk)."""
     return {row["chunk_id"]: row["count"] for row in chunked.groupBy("chunk_id").count().collect()}

@@ -210,7 +210,8 @@ def apriori(baskets: DataFrame, min_support: int, workspace: Workspace, *, key_c
 
 def son_candidates(baskets: DataFrame, min_support: int, workspace: Workspace, *, key_col: str,
                    n_chunks: int = 2, max_size: int | None = None,
-                   local_miner: str = "fpgrowth", chunk_col: str | None = None) -> tuple[DataFrame, dict]:
+                   local_miner: str = "fpgrowth", chunk_col: str | None = None,
+                   known_chunk_sizes: dict[int, int] | None = None) -> tuple[DataFrame, dict]:
     """SON phase 1: itemsets frequent within at least one chunk at its scaled threshold.
 
     Chunks come from the md5 of the basket key, so they do not depend on
@@ -220,14 +221,16 @@ def son_candidates(baskets: DataFrame, min_support: int, workspace: Workspace, *
     routine with the chunk in the grouping key (``"levelwise"``, also used
     when ``max_size`` bounds the itemset size). Returns the distinct
     candidates ``(itemset, size)`` and ``{chunk_id: (n_baskets, local_support)}``.
-    A caller may instead name an integer ``chunk_col`` of the baskets.
+    A caller may instead name an integer ``chunk_col`` of the baskets, and
+    may pass ``known_chunk_sizes`` (baskets per non-empty md5 chunk, as
+    counted while the baskets were written) to save a pass over them.
     """
     check_min_support(min_support)
     if chunk_col is None:
         chunked = assign_chunks(baskets, key_col, n_chunks)
     else:
         chunked = baskets.withColumn("chunk_id", F.col(chunk_col).cast("int"))
-    sizes = chunk_sizes(chunked)
+    sizes = known_chunk_sizes if known_chunk_sizes is not None and chunk_col is None else chunk_sizes(chunked)
     n_total = sum(sizes.values())
     chunks = {c: (n, scaled_threshold(n, n_total, min_support)) for c, n in sorted(sizes.items())}
     if not n_total:
@@ -252,7 +255,8 @@ def son_candidates(baskets: DataFrame, min_support: int, workspace: Workspace, *
 
 def son(baskets: DataFrame, min_support: int, workspace: Workspace, *, key_col: str, n_chunks: int = 2,
         max_size: int | None = None, local_miner: str = "fpgrowth",
-        verify: str = "containment", chunk_col: str | None = None) -> tuple[DataFrame, DataFrame]:
+        verify: str = "containment", chunk_col: str | None = None,
+        known_chunk_sizes: dict[int, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Two-phase SON: chunk-local candidates, then their exact support over all baskets.
 
     Phase 2 is one pass over all baskets: with ``verify="containment"`` each
@@ -263,7 +267,7 @@ def son(baskets: DataFrame, min_support: int, workspace: Workspace, *, key_col:
     """
     candidates, _ = son_candidates(baskets, min_support, workspace, key_col=key_col,
                                    n_chunks=n_chunks, max_size=max_size, local_miner=local_miner,
-                                   chunk_col=chunk_col)
+                                   chunk_col=chunk_col, known_chunk_sizes=known_chunk_sizes)
     if not candidates.inputFiles():
         return candidates, baskets.sparkSession.createDataFrame([], ITEMSETS)
     if verify == "containment":

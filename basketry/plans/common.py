@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import relative_min_support
-from basketry.operators.baskets import build_baskets, filter_baskets
+from basketry.operators.baskets import build_baskets, chunk_count_metrics, filter_baskets, observed_chunk_sizes
 from basketry.operators.mining import apriori, fpgrowth, son
 from basketry.sources.interactions import interactions
 from basketry.sources.storage import Workspace
@@ -135,6 +135,17 @@ def saved_baskets(rows: DataFrame, basket_col: str, item_col: str, ws: Workspace
     return ws.save_counted(baskets, "baskets")
 
 
+def saved_chunked_baskets(rows: DataFrame, basket_col: str, item_col: str, ws: Workspace, n_chunks: int,
+                          more_than: int | None = None) -> tuple[DataFrame, int, dict[int, int]]:
+    """Like :func:`saved_baskets`, also returning the baskets per non-empty md5 chunk, counted by the write."""
+    baskets = build_baskets(rows, basket_col, item_col)
+    if more_than is not None:
+        baskets = filter_baskets(baskets, more_than)
+    saved, observed = ws.save_observed(baskets, "baskets", F.count(F.lit(1)).alias("n"),
+                                       *chunk_count_metrics(basket_col, n_chunks))
+    return saved, int(observed["n"]), observed_chunk_sizes(observed, n_chunks)
+
+
 def mine(baskets: DataFrame, min_support: int, ws: Workspace, key_col: str, miner: str = "apriori",
          n_baskets: int | None = None) -> DataFrame:
     """Frequent itemsets with one of the exact miners (all give the same rows)."""

@@ -17,8 +17,8 @@ from basketry.operators.mining import CANDIDATES, ITEMSETS, apriori, fpgrowth, s
 from basketry.operators.ordering import with_rank
 from basketry.plans.common import (BUSINESS_FLOOR, BUSINESS_PER, QUALIFY_MORE_THAN, SON_CHUNKS, USER_FLOOR, USER_PER,
                                    baskets_cte, business_support, chunk_candidates_cte, interaction_rows,
-                                   levelwise_cte, levelwise_sql, review_pairs, saved_baskets, state_businesses,
-                                   user_support, workspace)
+                                   levelwise_cte, levelwise_sql, review_pairs, saved_baskets, saved_chunked_baskets,
+                                   state_businesses, user_support, workspace)
 from basketry.plans.parsing import INTERACTION_LINES_CTE
 from basketry.sources import itemset_text
 from basketry.sources.interactions import read_interactions_csv, write_interactions_csv
@@ -128,19 +128,20 @@ _ORIENTATIONS = {
 
 
 def _baskets(spark: SparkSession, data_dir: str, ws: Workspace, orientation: str, qualified: bool):
+    """Saved baskets, their count, support threshold, key column and baskets per SON chunk."""
     basket_col, item_col, support = _ORIENTATIONS[orientation]
-    baskets, n = saved_baskets(interaction_rows(spark, data_dir), basket_col, item_col, ws,
-                               more_than=QUALIFY_MORE_THAN if qualified else None)
-    return baskets, n, support(n), basket_col
+    baskets, n, chunk_sizes = saved_chunked_baskets(interaction_rows(spark, data_dir), basket_col, item_col, ws,
+                                                    SON_CHUNKS, more_than=QUALIFY_MORE_THAN if qualified else None)
+    return baskets, n, support(n), basket_col, chunk_sizes
 
 
 def _son_run(spark: SparkSession, data_dir: str, job: str, orientation: str, qualified: bool = False):
     ws = workspace(spark, job)
-    baskets, n, s, key = _baskets(spark, data_dir, ws, orientation, qualified)
+    baskets, n, s, key, chunk_sizes = _baskets(spark, data_dir, ws, orientation, qualified)
     if not n:
         empty_c = spark.createDataFrame([], CANDIDATES)
         return ws, empty_c, spark.createDataFrame([], ITEMSETS)
-    candidates, frequent = son(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS)
+    candidates, frequent = son(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS, known_chunk_sizes=chunk_sizes)
     return ws, candidates, frequent
 
 
@@ -166,10 +167,10 @@ def son_frequent_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _candidates(spark: SparkSession, data_dir: str, job: str, orientation: str) -> DataFrame:
     ws = workspace(spark, job)
-    baskets, n, s, key = _baskets(spark, data_dir, ws, orientation, False)
+    baskets, n, s, key, chunk_sizes = _baskets(spark, data_dir, ws, orientation, False)
     if not n:
         return spark.createDataFrame([], CANDIDATES)
-    return son_candidates(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS)[0]
+    return son_candidates(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS, known_chunk_sizes=chunk_sizes)[0]
 
 
 def son_candidates_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,10 +203,10 @@ def son_report_qualified_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _candidate_support(spark: SparkSession, data_dir: str, job: str, qualified: bool) -> DataFrame:
     ws = workspace(spark, job)
-    baskets, n, s, key = _baskets(spark, data_dir, ws, "user", qualified)
+    baskets, n, s, key, chunk_sizes = _baskets(spark, data_dir, ws, "user", qualified)
     if not n:
         return spark.createDataFrame([], "itemset array<string>, size int, support bigint, frequent boolean")
-    candidates, _ = son_candidates(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS)
+    candidates, _ = son_candidates(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS, known_chunk_sizes=chunk_sizes)
     counted = count_support(baskets, key, candidates.select("itemset"))
     return counted.withColumn("frequent", F.col("support") >= F.lit(s))
 
@@ -246,7 +247,7 @@ def son_qualified_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fpgrowth_run(spark: SparkSession, data_dir: str, job: str, orientation: str, qualified: bool = False):
     ws = workspace(spark, job)
-    baskets, n, s, _ = _baskets(spark, data_dir, ws, orientation, qualified)
+    baskets, n, s, _, _ = _baskets(spark, data_dir, ws, orientation, qualified)
     return ws, fpgrowth(baskets, s, ws, n_baskets=n)
 
 
@@ -273,9 +274,9 @@ def compare_son_fpgrowth(spark: SparkSession, data_dir: str) -> DataFrame:
     frequent itemsets.
     """
     ws = workspace(spark, "compare-son-fpgrowth")
-    baskets, n, s, key = _baskets(spark, data_dir, ws, "user", True)
+    baskets, n, s, key, chunk_sizes = _baskets(spark, data_dir, ws, "user", True)
     if n:
-        _, frequent = son(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS)
+        _, frequent = son(baskets, s, ws, key_col=key, n_chunks=SON_CHUNKS, known_chunk_sizes=chunk_sizes)
     else:
         frequent = spark.createDataFrame([], ITEMSETS)
     lines_path = ws.path("son-itemsets.txt")
@@ -325,10 +326,12 @@ def nv_chain_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_path = ws.path("interactions.csv")
     write_interactions_csv(extracted, csv_path)
     rows = read_interactions_csv(spark, csv_path)
-    baskets, n = saved_baskets(rows, "user_id", "business_id", ws, more_than=QUALIFY_MORE_THAN)
+    baskets, n, chunk_sizes = saved_chunked_baskets(rows, "user_id", "business_id", ws, SON_CHUNKS,
+                                                    more_than=QUALIFY_MORE_THAN)
     if not n:
         candidates, frequent = spark.createDataFrame([], CANDIDATES), spark.createDataFrame([], ITEMSETS)
     else:
-        candidates, frequent = son(baskets, user_support(n), ws, key_col="user_id", n_chunks=SON_CHUNKS)
+        candidates, frequent = son(baskets, user_support(n), ws, key_col="user_id", n_chunks=SON_CHUNKS,
+                                   known_chunk_sizes=chunk_sizes)
     _write_son_report(ws, candidates, frequent)
     return frequent

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.session import shared_dir
@@ -35,9 +35,17 @@ class Workspace:
 
     def save_counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
         """Like :meth:`save`, also returning the number of rows written (observed during the write)."""
+        saved, observed = self.save_observed(df, name, F.count(F.lit(1)).alias("n"))
+        return saved, int(observed["n"])
+
+    def save_observed(self, df: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, dict]:
+        """Like :meth:`save`, also returning aggregate ``metrics`` of the written rows.
+
+        The metrics are computed by the write itself, so no second pass reads the table.
+        """
         observation = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-        saved = self.save(df.observe(observation, F.count(F.lit(1)).alias("n")), name)
-        return saved, int(observation.get["n"])
+        saved = self.save(df.observe(observation, *metrics), name)
+        return saved, observation.get
 
     def child(self, name: str) -> "Workspace":
         return Workspace(self.spark, name, root=self.root)

@@ -40,6 +40,19 @@ def test_repeated_items_match_brute_force(spark):
     assert got == {u: (len(items), sorted(items), len(set(items))) for u, items in want.items()}
 
 
+def test_chunk_sizes_observed_while_saving(spark):
+    from basketry.plans.common import saved_chunked_baskets
+
+    rows = interaction_frame(spark, "; ".join(f"u{i}: a b{i % 3}" for i in range(40)) + "; u40: a a")
+    ws = Workspace(spark, "t-chunks")
+    for n_chunks in (1, 2, 5):
+        baskets, n, sizes = saved_chunked_baskets(rows, "user_id", "business_id", ws.child(f"c{n_chunks}"), n_chunks)
+        assert n == 41
+        assert sizes == basket_ops.chunk_sizes(basket_ops.assign_chunks(baskets, "user_id", n_chunks))
+    _, n, sizes = saved_chunked_baskets(rows, "user_id", "business_id", ws.child("qualified"), 2, more_than=5)
+    assert (n, sizes) == (0, {})
+
+
 def test_basket_stats_on_empty_input(spark):
     empty = spark.createDataFrame([], "user_id string, business_id string")
     assert tuple(basket_ops.basket_stats(empty, "user_id", "business_id", 5).first()) == (0, 0, 0, 0)
