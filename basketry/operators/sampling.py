@@ -21,8 +21,7 @@ def sampled_frequent_itemsets(baskets: DataFrame, key_col: str, min_support: int
                               workspace: Workspace, fraction: float = 0.5, slack: float = 0.8,
                               seed: int = 7) -> DataFrame:
     """(itemset, size, support, sample_support) for sample candidates frequent in all baskets."""
-    sample = workspace.save(baskets.sample(fraction=fraction, seed=seed), "sample")
-    n_sample = sample.count()
+    sample, n_sample = workspace.save_counted(baskets.sample(fraction=fraction, seed=seed), "sample")
     if not n_sample:
         return count_support(baskets, key_col, sample.select(F.array().cast("array<string>").alias("itemset"))) \
             .withColumn("sample_support", F.lit(0).cast("long")).where(F.lit(False))
