@@ -25,6 +25,7 @@ from basketry.operators.baskets import build_baskets
 from basketry.operators.counting import pair_counts
 from basketry.plans.common import QUALIFY_MORE_THAN, user_support, utc_date
 from basketry.plans.extraction import extract_interactions
+from basketry.sources.storage import Workspace
 from basketry.streaming.sinks import UpsertLog
 from basketry.streaming.source import parsed_review_stream, rejected_review_stream
 
@@ -106,8 +107,8 @@ def start_frequent_pairs(spark: SparkSession, landing_glob: str, state_dir: str)
 def frequent_pairs(spark: SparkSession, state_dir: str) -> DataFrame:
     """(item_a, item_b, support) of pairs held by at least s = max(4, ceil(N / 1000)) user baskets."""
     pairs = spark.read.schema("user_id string, business_id string").parquet(f"{state_dir}/basket_pairs")
-    baskets = build_baskets(pairs, "user_id", "business_id")
-    n = baskets.count()
+    baskets, n = Workspace(spark, "stream-frequent-pairs").save_counted(
+        build_baskets(pairs, "user_id", "business_id"), "baskets")
     if not n:
         return spark.createDataFrame([], "item_a string, item_b string, support bigint")
     s = user_support(n)
