@@ -25,7 +25,7 @@ def whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     system, path = located(folder)
     system.create_dir(path, recursive=True)
     unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(unfinished) as stream:
+    with system.open_output_stream(unfinished, compression=None) as stream:
         yield stream
     system.move(unfinished, f"{path}/{name}")
 
@@ -34,5 +34,5 @@ def whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
 def reading(uri: str) -> Iterator[pa.NativeFile]:
     """A buffered stream over the file at ``uri``."""
     system, path = located(uri)
-    with system.open_input_stream(path, buffer_size=1 << 20) as stream:
+    with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
         yield stream
