@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.cross_polytope import similar_vectors
 from basketry.llm.tables import read_table
 from basketry.llm.web_archive import RECORD_URI, read_archives, write_archives
 from basketry.sources.storage import Workspace
@@ -17,3 +18,8 @@ def page_archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archives(spark, archives, with_payload=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "target_uri", "verified")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.93 or more, and the groups these links form."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"), Workspace(spark, "similar-vectors"))
