@@ -186,3 +186,18 @@ def similar_texts(docs: DataFrame, workspace: Workspace, threshold: float = THRE
         F.col("doc_id").alias("group_id"))
     return (signed.select("doc_id", "words").join(found, "words")
             .select("doc_id", "class_id", "n_links", "group_id").unionByName(alone))
+
+
+def one_of_each_group(docs: DataFrame, workspace: Workspace, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` with one document, that of the smallest id, of each group of :func:`similar_texts`.
+
+    The ids to take out are written first; where their size allows, Spark
+    joins them without moving texts.
+    """
+    found = similar_texts(docs, workspace, threshold)
+    touched = workspace.save(
+        found.groupBy("doc_id").agg(F.min("group_id").alias("group_id"), F.count("*").alias("n"))
+        .where("group_id <> doc_id or n > 1"), "touched")
+    repeated = docs.join(touched.where("group_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    return (docs.join(touched.select("doc_id"), "doc_id", "left_anti")
+            .unionByName(repeated.dropDuplicates(["doc_id"])))

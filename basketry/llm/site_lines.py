@@ -44,7 +44,8 @@ def drop_boilerplate(pages: DataFrame, workspace: Workspace, site_col: str = "so
     """``pages`` with boilerplate lines taken out of ``text_col``, plus ``n_lines`` and ``n_dropped``.
 
     A null site is a site of its own. Null texts stay null with no lines, and
-    blank lines are never boilerplate. A page made of boilerplate alone keeps
+    blank lines are never boilerplate. Other columns are kept, except earlier
+    ones named ``n_lines`` or ``n_dropped``. A page made of boilerplate alone keeps
     its row with an empty text. Lines are compared by 64-bit hashes.
 
     The short list of boilerplate is written first, so that Spark knows its
@@ -58,6 +59,6 @@ def drop_boilerplate(pages: DataFrame, workspace: Workspace, site_col: str = "so
         "_kept", F.when(F.col("_boilerplate").isNotNull() & F.col(text_col).isNotNull(), kept))
     return joined.select(
         *(F.coalesce(F.array_join("_kept", "\n"), pages[c]).alias(c) if c == text_col else pages[c]
-          for c in pages.columns),
+          for c in pages.columns if c not in ("n_lines", "n_dropped")),
         F.when(F.col(text_col).isNull(), 0).otherwise(lines).alias("n_lines"),
         F.coalesce(lines - F.size("_kept"), F.lit(0)).alias("n_dropped"))
