@@ -9,7 +9,7 @@ connected by shared bands are then compared on their full n-gram sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,9 +27,9 @@ NGRAM_WORDS = 5
 THRESHOLD = 0.8
 BAND_ROWS = 6
 RECALL = 0.9995
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 _COLUMN_BLOCK = 8192
-_SPACES = str.maketrans(dict.fromkeys("\t\n\v\f\r", " "))
+_BREAKS = "\t\n\v\f\r"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 
@@ -53,17 +53,23 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _SHIFT)
 
 
-def ngram_hashes(texts: list[str], size: int = NGRAM_WORDS) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
-    """Hashes of all texts' word n-grams in a row, how many each text has, and the texts' words.
+def _words(text: str) -> list[str]:
+    for character in _BREAKS:
+        text = text.replace(character, " ")
+    return [word for word in text.split(" ") if word]
+
+
+def ngram_hashes(texts: Iterable[str], size: int = NGRAM_WORDS) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Hashes of all texts' word n-grams in a row, how many each text has, and a hash of each text's words in order.
 
     A text of fewer words than ``size`` has one n-gram of all its words; a
     text without words has none.
     """
     if len(_word_hashes) > MAX_WORDS:
         _word_hashes.clear()
-    words = [[word for word in text.translate(_SPACES).split(" ") if word] for text in texts]
-    out, counts = [], []
-    for row in words:
+    out, counts, whole = [], [], []
+    for text in texts:
+        row = _words(text)
         hashes = np.fromiter(map(_word_hashes.__getitem__, row), dtype=np.uint64, count=len(row))
         width = min(size, len(row))
         n = len(row) - width + 1 if row else 0
@@ -72,7 +78,8 @@ def ngram_hashes(texts: list[str], size: int = NGRAM_WORDS) -> tuple[np.ndarray,
             total = _mixed(total + hashes[i:i + n])
         out.append(total)
         counts.append(n)
-    return np.concatenate(out) if out else np.empty(0, dtype=np.uint64), np.array(counts, dtype=np.int64), words
+        whole.append(xxhash.xxh3_128_digest(hashes.tobytes()))
+    return np.concatenate(out) if out else np.empty(0, dtype=np.uint64), np.array(counts, dtype=np.int64), whole
 
 
 def band_hashes(grams: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -94,12 +101,12 @@ def signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in text_slices(frames):
-            grams, counts, words = ngram_hashes(part["text"].tolist(), size)
+            grams, counts, words = ngram_hashes(part["text"], size)
             some = counts > 0
             if some.any():
                 table = band_hashes(grams, counts[some], bands, rows)
                 yield pd.DataFrame({"doc_id": part["doc_id"][some],
-                                    "words": [xxhash.xxh3_128_digest(" ".join(row)) for row in words if row],
+                                    "words": [row for row, n in zip(words, counts, strict=True) if n],
                                     "bands": list(table)})
 
     return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, words binary, bands array<long>")
@@ -163,7 +170,7 @@ def similar_texts(docs: DataFrame, workspace: Workspace, threshold: float = THRE
 
     def gram_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in text_slices(frames):
-            grams, counts, _ = ngram_hashes(part["text"].tolist(), size)
+            grams, counts, _ = ngram_hashes(part["text"], size)
             ends = np.cumsum(counts)
             yield part.drop(columns="text").assign(
                 grams=[np.unique(grams[end - n:end]).tobytes() for end, n in zip(ends, counts, strict=True)])

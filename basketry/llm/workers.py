@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 _SHIPPED = "_basketry_package_shipped"
 
-TEXT_BUDGET = 2_000_000
+TEXT_BUDGET = 1_000_000
 
 
 def ship_package(spark: SparkSession) -> None:
