@@ -41,7 +41,7 @@ class Condition(NamedTuple):
         """Ratios of texts without words are 0."""
         part, whole = FEATURES[self.feature]
         value = F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
-        return value > self.threshold if self.above else value <= self.threshold
+        return value >= self.threshold if self.above else value < self.threshold
 
 
 Rule = tuple[Condition, ...]
@@ -63,13 +63,14 @@ def first_rule(rules: list[Rule]) -> Column:
 
 
 def _candidates(examples: DataFrame) -> list[tuple[Condition, int, int]]:
-    """Each condition at a quantile of the low-quality rows, with the low and other rows that meet it."""
+    """Each condition at a quantile of the low-quality or the other rows, with the low and other rows that meet it."""
     values = {name: F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0)) for name, (a, b) in FEATURES.items()}
-    cuts = examples.where("low").agg(*(F.percentile_approx(v, _CUTS, 10_000).alias(k) for k, v in values.items())).first()
-    cuts = {name: sorted(set(cuts[name] or [])) for name in FEATURES}
+    quantiles = examples.groupBy("low").agg(
+        *(F.percentile_approx(value, _CUTS, 10_000).alias(name) for name, value in values.items())).collect()
+    cuts = {name: sorted({cut for row in quantiles for cut in row[name]}) for name in FEATURES}
     bins = F.array(*(
         F.struct(F.lit(name).alias("feature"),
-                 F.size(F.filter(F.array(*map(F.lit, cuts[name])), lambda cut: cut < value)).alias("bin"))
+                 F.size(F.filter(F.array(*map(F.lit, cuts[name])), lambda cut: cut <= value)).alias("bin"))
         for name, value in values.items() if cuts[name]))
     if not any(cuts.values()):
         return []
