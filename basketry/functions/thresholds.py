@@ -32,8 +32,8 @@ def scaled_threshold(n_chunk: int, n_total: int, min_support: int) -> int:
 
 def ceil_div_column(numerator: Column, denominator: int) -> Column:
     """Exact integer ``ceil(numerator / denominator)`` for a non-negative integer column."""
-    exact = numerator.cast("decimal(38,0)") + F.lit(denominator - 1)
-    return F.floor(exact / F.lit(denominator)).cast("long")
+    return F.call_function("div", numerator.cast("long") + F.lit(denominator - 1).cast("long"),
+                           F.lit(denominator).cast("long"))
 
 
 def md5_chunk(key: Column, n_chunks: int) -> Column:

@@ -1,6 +1,6 @@
 """Approximate statistics: distinct reviewers, busiest businesses, basket-size quantiles.
 
-These use Spark's mergeable sketches (HyperLogLog++ and the
+These use Spark's mergeable sketches (HyperLogLog and the
 Greenwald-Khanna quantile summary), which are built per partition and
 merged, so their memory does not grow with the number of rows.
 """
@@ -10,31 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (2% keeps estimates well within 10%).
-DISTINCT_RSD = 0.02
-# Groups estimated below this many distinct values are counted exactly.
-EXACT_BELOW = 1000
+# Base-2 logarithm of a distinct-count sketch's registers; 12 keeps the standard error below 2%.
+SKETCH_PRECISION = 12
 # Accuracy of the quantile summary: rank error at most 1 / accuracy of the input size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(rows: DataFrame, group_col: str, value_col: str, rsd: float = DISTINCT_RSD,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """(group_col, approx): distinct count of ``value_col`` per group, sketched where it is large.
-
-    A HyperLogLog++ pass estimates every group. Groups estimated below
-    ``exact_below`` are recounted exactly from their own rows, because a
-    single register collision is already a large relative error on a
-    handful of values; large groups (where the rows are) keep the sketch,
-    so the exact pass never shuffles a busy group.
-    """
-    clean = rows.where(F.col(group_col).isNotNull() & F.col(value_col).isNotNull()).select(group_col, value_col)
-    sketched = clean.groupBy(group_col).agg(F.approx_count_distinct(value_col, rsd).alias("_sketch"))
-    small = sketched.where(F.col("_sketch") < exact_below).select(group_col)
-    exact = (clean.join(small, group_col, "left_semi")
-             .groupBy(group_col).agg(F.count_distinct(value_col).alias("_exact")))
-    return (sketched.join(exact, group_col, "left")
-            .select(group_col, F.coalesce(F.col("_exact"), F.col("_sketch")).cast("double").alias("approx")))
+def approx_distinct(rows: DataFrame, group_col: str, value_col: str, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """(group_col, approx): estimated distinct count of ``value_col`` per group, from one sketch each."""
+    clean = rows.where(F.col(group_col).isNotNull() & F.col(value_col).isNotNull())
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value_col, F.lit(precision)))
+    return clean.groupBy(group_col).agg(estimate.cast("double").alias("approx"))
 
 
 def heavy_hitters(rows: DataFrame, key_col: str, fraction: float) -> DataFrame:

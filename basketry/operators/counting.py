@@ -55,29 +55,21 @@ def pairs_of(baskets: DataFrame, key_col: str | None = None) -> DataFrame:
         F.explode(F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)).alias("item_b"))
 
 
-def pair_counts(baskets: DataFrame, key_col: str, min_support: int, layout: str = "auto",
-                long_above: int = 5_000) -> DataFrame:
+def pair_counts(baskets: DataFrame, key_col: str, min_support: int) -> DataFrame:
     """(item_a, item_b, support) for co-occurring pairs of frequent items, ``item_a < item_b``.
 
-    Baskets are first cut down to frequent items (the A-Priori principle),
-    so infrequent items never enter the pair enumeration. Pairs come from
-    exploding each basket's array, or, when some basket holds more than
-    ``long_above`` items (``layout="auto"``) or with ``layout="long"``, from
-    a self-join of (basket, item) rows on the basket key, which adaptive
-    execution splits across tasks for a huge basket.
+    Baskets are first cut down to frequent items (the A-Priori principle), so
+    infrequent items never enter the pair enumeration. The remaining (basket,
+    item) rows are dealt out by both columns and joined with themselves on the
+    basket key; a huge basket so comes from many tasks, and adaptive execution
+    splits it again.
     """
     frequent = frequent_items(baskets, key_col, min_support)
-    if layout == "auto":
-        layout = "long" if (baskets.agg(F.max(F.size("items"))).first()[0] or 0) > long_above else "arrays"
-    if layout == "long":
-        rows = basket_items(baskets, key_col).join(frequent.select("item"), "item", "left_semi")
-        left = rows.withColumnRenamed("item", "item_a")
-        right = rows.withColumnRenamed("item", "item_b")
-        pairs = left.join(right, key_col).where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
-    else:
-        restricted = restrict_baskets(baskets, key_col, frequent)
-        pairs = pairs_of(restricted.where(F.col("n_items") >= 2))
-    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
+    rows = (basket_items(baskets, key_col).join(frequent.select("item"), "item", "left_semi")
+            .repartition(key_col, "item"))
+    pairs = rows.withColumnRenamed("item", "item_a").join(rows.withColumnRenamed("item", "item_b"), key_col)
+    return (pairs.where(F.col("item_a") < F.col("item_b"))
+            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support")))
 
 
 def match_itemsets(baskets: DataFrame, key_col: str, itemsets: DataFrame) -> DataFrame:
@@ -107,10 +99,18 @@ def match_itemsets(baskets: DataFrame, key_col: str, itemsets: DataFrame) -> Dat
 
 
 def count_support(baskets: DataFrame, key_col: str, itemsets: DataFrame) -> DataFrame:
-    """(itemset, size, support) for every distinct given itemset, 0 where no basket holds it."""
+    """(itemset, size, support) for every distinct given itemset, 0 where no basket holds it.
+
+    Single items take their count from one aggregate. Only larger itemsets
+    enter the containment join, on baskets cut down to their items.
+    """
     targets = itemsets.select(F.array_sort("itemset").alias("itemset")).distinct()
-    counts = match_itemsets(baskets, key_col, targets).groupBy("itemset").agg(
-        F.count(F.lit(1)).alias("support"))
-    return (targets.join(counts, "itemset", "left")
+    items = basket_items(baskets, key_col).groupBy("item").agg(F.count(F.lit(1)).alias("support"))
+    singles = (targets.where(F.size("itemset") == 1).withColumn("item", F.col("itemset")[0])
+               .join(items, "item").select("itemset", "support"))
+    larger = targets.where(F.size("itemset") > 1)
+    held = restrict_baskets(baskets, key_col, larger.select(F.explode("itemset").alias("item")))
+    counts = match_itemsets(held, key_col, larger).groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+    return (targets.join(singles.unionByName(counts), "itemset", "left")
             .select("itemset", F.size("itemset").cast("int").alias("size"),
                     F.coalesce(F.col("support"), F.lit(0)).cast("long").alias("support")))

@@ -3,16 +3,14 @@
 All three take baskets with a sorted, distinct ``items`` array and return
 ``(itemset, size, support)`` rows, itemsets sorted in binary string order.
 
-The level-wise routine keeps one row per basket and frequent prefix,
-``(prefix, rest)``, where ``rest`` holds the basket's items after the
-prefix's last item. Each level explodes ``rest`` to extend the prefix by one
-item, counts the extensions with a partial-then-final aggregate, keeps those
-that meet their threshold and semi-joins the rows to them. Only frequent
-prefixes grow, so no basket ever enumerates its full power set, and no
-chunk or group needs to fit in one task: the rows of a large basket spread
-over many tasks like any others. Every level is written below the job's
-workspace, which cuts the lineage and lets adaptive execution and the
-explicit size checks below choose broadcast joins from exact sizes.
+The level-wise routine keeps one row per basket and frequent prefix. Each
+level joins the basket's frequent items to extend the prefix by one item,
+counts the extensions with a partial-then-final aggregate, keeps those that
+meet their threshold and semi-joins the rows to them. Only frequent prefixes
+grow, so no basket ever enumerates its full power set, and no chunk, group or
+basket needs to fit in one task. Every level is written below the job's
+workspace, which cuts the lineage and gives adaptive execution exact sizes for
+its joins.
 
 Thresholds may differ by group (a chunk, a state, a year): the group columns
 join the aggregation key and each row carries its group's threshold. SON
@@ -46,23 +44,14 @@ CANDIDATES = T.StructType([
     T.StructField("size", T.IntegerType()),
 ])
 
-# Largest number of itemsets shipped to every task as a broadcast join side.
-BROADCAST_ROWS = 200_000
-
-
-def sized_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its counted size is within ``limit``; else leave the join to the planner."""
-    return F.broadcast(df) if n_rows <= limit else df
-
 
 def _save_level(workspace: Workspace, k: int, counted: DataFrame, ext: DataFrame | None,
-                groups: list[str], keys: list[str], carry: dict[str, str],
-                can_grow=None) -> tuple[DataFrame, DataFrame | None, bool]:
+                groups: list[str], keys: list[str], carry: dict[str, str]) -> tuple[DataFrame, DataFrame | None, bool]:
     """Write level ``k`` and the rows that extend it in one job.
 
     ``counted`` holds the itemsets meeting their threshold; ``ext`` the
     per-basket rows ``(*keys, itemset, *carry)`` of this level. The rows
-    whose itemset is frequent (and that ``can_grow``) become the next state.
+    whose itemset is frequent become the next state.
     Both go to one table partitioned by ``kind``; the semi join reads the
     level aggregate inside the same job, and adaptive execution broadcasts
     it when its measured size allows. Emptiness is read from the written
@@ -72,8 +61,7 @@ def _save_level(workspace: Workspace, k: int, counted: DataFrame, ext: DataFrame
                                 *[F.lit(None).cast(t).alias(c) for c, t in carry.items()])
     parts = level_rows
     if ext is not None:
-        growing = ext if can_grow is None else ext.where(can_grow)
-        state_rows = (growing.join(counted.select(*groups, "itemset"), [*groups, "itemset"], "left_semi")
+        state_rows = (ext.join(counted.select(*groups, "itemset"), [*groups, "itemset"], "left_semi")
                       .select(F.lit("state").alias("kind"), *keys, "itemset",
                               F.lit(None).cast("long").alias("support"), *carry))
         parts = level_rows.unionByName(state_rows)
@@ -90,10 +78,6 @@ def _save_level(workspace: Workspace, k: int, counted: DataFrame, ext: DataFrame
     return level, state, found
 
 
-# Baskets with more distinct items than this are mined in the long layout.
-LONG_BASKET_ITEMS = 5_000
-
-
 def frequent_levels(
     baskets: DataFrame,
     workspace: Workspace,
@@ -104,8 +88,6 @@ def frequent_levels(
     group_cols: tuple[str, ...] | list[str] = (),
     max_size: int | None = None,
     restrict_to: DataFrame | None = None,
-    restrict_count: int | None = None,
-    layout: str = "auto",
 ) -> DataFrame:
     """All itemsets held by at least their threshold of baskets, of every size.
 
@@ -115,13 +97,9 @@ def frequent_levels(
     counting to the given itemsets (closed under subsets), and ``max_size``
     stops after that size. Returns ``(*group_cols, itemset, size, support)``.
 
-    ``layout="arrays"`` keeps each state row's remaining basket items in an
-    array and grows prefixes by exploding it. ``layout="long"`` keeps only
-    ``(basket, prefix)`` and joins the basket's frequent items on the basket
-    key at every level, so one enormous basket is split across tasks by
-    adaptive skew-join handling instead of being expanded in one task.
-    ``"auto"`` picks the long layout when some basket holds more than
-    ``LONG_BASKET_ITEMS`` items.
+    A state row is one basket and frequent prefix. It grows by joining the
+    basket's frequent items on the basket key, so the rows of one enormous
+    basket spread over tasks like any others.
     """
     groups = list(group_cols)
     if threshold_col is None:
@@ -130,9 +108,6 @@ def frequent_levels(
         threshold = F.col(threshold_col).cast("long")
     keys = [*groups, "_ms"]
     base = baskets.where(F.size("items") > 0).select(key_col, *groups, threshold.alias("_ms"), "items")
-    if layout == "auto":
-        largest = base.agg(F.max(F.size("items"))).first()[0] or 0
-        layout = "long" if largest > LONG_BASKET_ITEMS else "arrays"
 
     allowed = None
     if restrict_to is not None:
@@ -142,8 +117,6 @@ def frequent_levels(
         if allowed is None:
             return df
         side = allowed.where(F.col("_k") == k).select("itemset")
-        if restrict_count is not None:
-            side = sized_broadcast(side, restrict_count)
         return df.join(side, "itemset", "left_semi")
 
     def counted(ext: DataFrame) -> DataFrame:
@@ -155,43 +128,22 @@ def frequent_levels(
                            .select(key_col, *keys, F.array("item").alias("itemset")), 1)
     level_1 = counted(singles)
 
-    if layout == "long":
-        carry = {key_col: baskets.schema[key_col].dataType.simpleString()}
-        level, state, _ = _save_level(workspace, 1, level_1, singles if grow else None, groups, keys, carry)
-        items = None if state is None else state.select(key_col, *groups, F.col("prefix")[0].alias("_next"))
+    carry = {key_col: baskets.schema[key_col].dataType.simpleString()}
+    dealt = singles.repartition(key_col, "itemset") if grow else None
+    level, state, _ = _save_level(workspace, 1, level_1, dealt, groups, keys, carry)
+    items = None if state is None else state.select(key_col, *groups, F.col("prefix")[0].alias("_next"))
 
-        def extend(state: DataFrame) -> DataFrame:
-            joined = state.join(items, [key_col, *groups])
-            return (joined.where(F.col("_next") > F.element_at("prefix", -1))
-                    .select(*keys, F.array_append("prefix", F.col("_next")).alias("itemset"), key_col))
-        can_grow = None
-    else:
-        carry = {"rest": "array<string>"}
-        first_state = None
-        if grow:
-            kept = singles.join(level_1.select(*groups, "itemset"), [*groups, "itemset"], "left_semi")
-            restricted = (kept.groupBy(key_col, *keys)
-                          .agg(F.array_sort(F.collect_list(F.col("itemset")[0])).alias("items"))
-                          .where(F.size("items") >= 2))
-            first_state = (restricted.select(*keys, F.posexplode("items").alias("pos", "item"), "items")
-                           .select(*keys, F.array("item").alias("itemset"),
-                                   F.slice("items", F.col("pos") + 2,
-                                           F.size("items") - F.col("pos") - 1).alias("rest")))
-        can_grow = F.size("rest") > 0
-        level, state, _ = _save_level(workspace, 1, level_1, first_state, groups, keys, carry, can_grow)
-
-        def extend(state: DataFrame) -> DataFrame:
-            return (state.select(*keys, "prefix", F.posexplode("rest").alias("pos", "item"), "rest")
-                    .select(*keys, F.array_append("prefix", F.col("item")).alias("itemset"),
-                            F.slice("rest", F.col("pos") + 2, F.size("rest") - F.col("pos") - 1).alias("rest")))
+    def extend(state: DataFrame) -> DataFrame:
+        joined = state.join(items, [key_col, *groups])
+        return (joined.where(F.col("_next") > F.element_at("prefix", -1))
+                .select(*keys, F.array_append("prefix", F.col("_next")).alias("itemset"), key_col))
 
     levels = [level]
     k = 2
     while state is not None:
         ext = keep_allowed(extend(state), k)
         last = max_size is not None and k >= max_size
-        level, state, found = _save_level(workspace, k, counted(ext), None if last else ext, groups, keys,
-                                          carry, can_grow)
+        level, state, found = _save_level(workspace, k, counted(ext), None if last else ext, groups, keys, carry)
         if not found:
             break
         levels.append(level)

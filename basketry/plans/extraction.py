@@ -9,6 +9,9 @@ very busy business is split across tasks by skew-join handling.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,10 +79,18 @@ def extract_from_json(spark: SparkSession, business_path: str, review_path: str,
 
     Both files are read with explicit schemas of the two keys each needs
     (the filter on ``state`` reaches the JSON scan); the rows are written as
-    headed CSV at ``output_path`` and read back.
+    headed CSV at ``output_path`` and read back. Records that can't be read or
+    lack one of the keys go to ``<output_path>.rejected`` as Parquet, with
+    their ``source`` and text, so none is lost unnoticed.
     """
     businesses = read_json_records(spark, business_path, BUSINESS_KEYS)
     reviews = read_json_records(spark, review_path, REVIEW_KEYS)
+    rejected = [
+        records.where(F.col("_broken").isNotNull() | reduce(or_, (F.col(key).isNull() for key in keys)))
+        .select(F.lit(name).alias("source"), F.coalesce("_broken", F.to_json(F.struct(*keys))).alias("record"))
+        for name, records, keys in (("businesses", businesses, ["business_id", "state"]),
+                                    ("reviews", reviews, ["business_id", "user_id"]))]
+    rejected[0].unionByName(rejected[1]).write.mode("overwrite").parquet(f"{output_path}.rejected")
     rows = extract_interactions(reviews, businesses.where(F.col("state") == state))
     write_interactions_csv(rows, output_path)
     return read_interactions_csv(spark, output_path)

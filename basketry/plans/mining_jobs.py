@@ -240,8 +240,7 @@ def son_qualified_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def son_qualified_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent user itemsets of business baskets with more than five raw rows (SON)."""
-    ws, candidates, frequent = _son_run(spark, data_dir, "son-qualified-businesses", "business", qualified=True)
-    _write_son_report(ws, candidates, frequent)
+    _, _, frequent = _son_run(spark, data_dir, "son-qualified-businesses", "business", qualified=True)
     return frequent
 
 
@@ -314,19 +313,17 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nv_chain_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extraction, qualification and mining in one job, through the written interaction CSV.
+    """Extraction, qualification and mining in one job.
 
     Reviews of businesses listed in NV become (user_id, business_id) rows,
-    written as headed CSV and read back; users with more than five of those
+    written as headed CSV for other uses; users with more than five of those
     rows form the baskets; SON mines them and the report is written.
     """
     ws = workspace(spark, "nv-chain")
     extracted = review_pairs(spark, data_dir).join(state_businesses(spark, data_dir), "business_id") \
         .select("user_id", "business_id")
-    csv_path = ws.path("interactions.csv")
-    write_interactions_csv(extracted, csv_path)
-    rows = read_interactions_csv(spark, csv_path)
-    baskets, n, chunk_sizes = saved_chunked_baskets(rows, "user_id", "business_id", ws, SON_CHUNKS,
+    write_interactions_csv(extracted, ws.path("interactions.csv"))
+    baskets, n, chunk_sizes = saved_chunked_baskets(extracted, "user_id", "business_id", ws, SON_CHUNKS,
                                                     more_than=QUALIFY_MORE_THAN)
     if not n:
         candidates, frequent = spark.createDataFrame([], CANDIDATES), spark.createDataFrame([], ITEMSETS)

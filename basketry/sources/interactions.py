@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.itemsets import drop_final_cr
+from basketry.sources.storage import Workspace
 
 INTERACTION_HEADER = ["user_id", "business_id"]
 INTERACTIONS = T.StructType([
@@ -24,8 +25,9 @@ INTERACTIONS = T.StructType([
     T.StructField("business_id", T.StringType()),
 ])
 
-_QUOTED_BODY = '"((?:[^"]|"")*)"'
-_QUOTED_FIELD = '"(?:[^"]|"")*"'
+# Possessive repeats never backtrack, so a quoted field may have any length.
+_QUOTED_BODY = '"([^"]*+(?:""[^"]*+)*+)"'
+_QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _leading_field(text: Column) -> tuple[Column, Column]:
@@ -47,14 +49,21 @@ def classify_interaction_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a line that yields an interaction row, else one of
     ``header`` (equal to its file's first line), ``empty``, ``short`` (fewer
     than two fields) or ``empty_field``. Line numbers start at 1 in every
-    file, so the header of each file is its line 1: a filter that reaches the
-    scan, leaving one row per file to join back on the file name.
+    file, so the header of each file is its line 1.
+
+    The distinct header texts are written first, a table of known and usually
+    tiny size. Only lines equal to one of them are joined to their file's
+    header; all others stay where they were read.
     """
     text = drop_final_cr(F.col("line"))
     firsts = (lines.where(F.col("line_no") == 1)
-              .groupBy("file")
-              .agg(F.min(drop_final_cr(F.col("line"))).alias("_header")))
-    with_text = lines.withColumn("_text", text).join(firsts, "file", "left")
+              .groupBy("file").agg(F.min(text).alias("_header")))
+    headers = Workspace(lines.sparkSession, "csv-headers").save(
+        firsts.select(F.col("_header").alias("_text")).distinct(), "headers")
+    with_text = lines.withColumn("_text", text)
+    alike = with_text.join(headers, "_text", "left_semi").join(firsts, "file", "left")
+    others = with_text.join(headers, "_text", "left_anti").withColumn("_header", F.lit(None).cast("string"))
+    with_text = alike.unionByName(others)
     f1, rest1 = _leading_field(F.col("_text"))
     tail = F.substring(F.col("_rest1"), F.lit(2), F.length(F.col("_rest1")))
     f2, _ = _leading_field(tail)
@@ -95,7 +104,10 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0001",
 }
+# A file whose fields hold line breaks is read by one task, so its rows are bounded.
+ROWS_PER_FILE = 5_000_000
 
 
 def write_interactions_csv(rows: DataFrame, path: str) -> None:
@@ -104,10 +116,11 @@ def write_interactions_csv(rows: DataFrame, path: str) -> None:
     Fields with commas or quotes are enclosed in quotes with doubled inner
     quotes, the form the reader below parses back exactly.
     """
-    (rows.select(*INTERACTION_HEADER).write.mode("overwrite")
+    (rows.select(*INTERACTION_HEADER).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
      .options(**_CSV_OPTIONS).csv(path))
 
 
 def read_interactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed interaction CSV written by :func:`write_interactions_csv` (explicit schema)."""
-    return spark.read.schema(INTERACTIONS).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return (spark.read.schema(INTERACTIONS).options(**_CSV_OPTIONS)
+            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))

@@ -50,11 +50,19 @@ def _field(value: Column, name: str, data_type: T.DataType) -> Column:
 
 
 def _with_json(lines: DataFrame) -> DataFrame:
-    text = drop_final_cr(F.col("line"))
-    value = F.try_parse_json(text)
-    is_object = F.coalesce(
-        F.schema_of_variant(value).startswith("OBJECT") & F.rtrim(text).endswith("}"), F.lit(False))
-    return lines.withColumn("_json", value).withColumn("_is_object", is_object)
+    """Parse each line as the first element of an array that must hold just one more, which follows it here.
+
+    An object followed by anything but white space breaks the array or adds
+    an element. A repeated key counts with its last value.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), drop_final_cr(F.col("line")), F.lit(",0]")))
+    value = F.variant_get("_array", "$[0]", "variant")
+    alone = (F.variant_get("_array", "$[1]", "variant").isNotNull()
+             & F.variant_get("_array", "$[2]", "variant").isNull())
+    is_object = F.coalesce(F.schema_of_variant("_json").startswith("OBJECT") & alone, F.lit(False))
+    return (lines.withColumn("_array", wrapped).withColumn("_json", value)
+            .withColumn("_is_object", is_object).drop("_array"))
 
 
 def parse_review_lines(lines: DataFrame, record: T.StructType = REVIEW_RECORD) -> DataFrame:
@@ -69,6 +77,10 @@ def review_line_rejects(lines: DataFrame) -> DataFrame:
     return _with_json(lines).where(~F.col("_is_object")).select("file", "line_no", "line")
 
 
-def read_json_records(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read JSON-lines files with an explicit schema; unknown keys are ignored."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+def read_json_records(spark, path: str, schema: str) -> DataFrame:
+    """Read JSON-lines files with an explicit schema, plus ``_broken``: the text of a record that can't be read.
+
+    Unknown keys are ignored.
+    """
+    return (spark.read.schema(f"{schema}, _broken string").option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_broken").json(path))

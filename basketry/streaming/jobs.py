@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.operators.mining import sized_broadcast
 from basketry.operators.baskets import build_baskets
 from basketry.operators.counting import pair_counts
 from basketry.plans.common import QUALIFY_MORE_THAN, user_support, utc_date
@@ -43,13 +42,8 @@ def _start(df: DataFrame, state_dir: str, name: str, mode: str = "append", sink=
 
 def start_extract_interactions(spark: SparkSession, landing_glob: str, state_dir: str,
                                businesses_in_state: DataFrame) -> list[StreamingQuery]:
-    """Append (user_id, business_id) rows of arriving records of the given businesses; quarantine bad lines.
-
-    The static business side is counted first and broadcast only when small.
-    """
-    n_static = businesses_in_state.count()
-    static = sized_broadcast(businesses_in_state.select("business_id"), n_static)
-    rows = extract_interactions(parsed_review_stream(spark, landing_glob), static)
+    """Append (user_id, business_id) rows of arriving records of the given businesses; quarantine bad lines."""
+    rows = extract_interactions(parsed_review_stream(spark, landing_glob), businesses_in_state)
     rejects = rejected_review_stream(spark, landing_glob)
     return [_start(rows, state_dir, "interactions"), _start(rejects, state_dir, "quarantine")]
 

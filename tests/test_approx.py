@@ -23,7 +23,7 @@ def test_distinct_counts_within_ten_percent(spark, medium_dir):
 
 def test_sketch_path_for_large_groups(spark):
     rows = spark.range(0, 20000).select((F.col("id") % 3).alias("g"), (F.col("id") % 9001).cast("string").alias("v"))
-    got = {r["g"]: r["approx"] for r in approx.approx_distinct(rows, "g", "v", exact_below=100).collect()}
+    got = {r["g"]: r["approx"] for r in approx.approx_distinct(rows, "g", "v").collect()}
     for g in range(3):
         exact = len({i % 9001 for i in range(g, 20000, 3)})
         assert abs(got[g] - exact) <= 0.1 * exact

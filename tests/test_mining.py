@@ -107,8 +107,6 @@ def test_miners_agree_with_brute_force(spark, seed):
     assert as_support_map(son(baskets, 4, ws.child("son-lw"), key_col="user_id", local_miner="levelwise",
                               verify="levelwise")[1]) == expected
     assert as_support_map(fpgrowth(baskets, 4, ws.child("fp"))) == expected
-    long_layout = frequent_levels(baskets, ws.child("long"), key_col="user_id", min_support=4, layout="long")
-    assert as_support_map(long_layout) == expected
 
 
 def test_laws(spark):
@@ -137,22 +135,18 @@ def test_grouped_thresholds(spark):
     baskets = baskets_of(spark, spec).withColumn("g", F.when(F.col("user_id") < "u2", "x").otherwise("y")) \
         .withColumn("t", F.when(F.col("g") == "x", F.lit(2)).otherwise(F.lit(5)))
     rows = baskets.select("g", "items", "t").collect()
-    for layout in ("arrays", "long"):
-        result = frequent_levels(baskets, Workspace(spark, f"t-groups-{layout}"), key_col="user_id",
-                                 threshold_col="t", group_cols=["g"], layout=layout)
-        by_group = {}
-        for r in result.collect():
-            by_group.setdefault(r["g"], {})[tuple(r["itemset"])] = r["support"]
-        for g in ("x", "y"):
-            members = [set(r["items"]) for r in rows if r["g"] == g]
-            threshold = next(r["t"] for r in rows if r["g"] == g)
-            assert by_group.get(g, {}) == brute_force_frequent(members, threshold)
-
-
-def test_long_layout_with_a_huge_basket(spark, monkeypatch):
-    import basketry.operators.mining as mining
-
-    monkeypatch.setattr(mining, "LONG_BASKET_ITEMS", 5)
+    result = frequent_levels(baskets, Workspace(spark, "t-groups"), key_col="user_id", threshold_col="t",
+                             group_cols=["g"])
+    by_group = {}
+    for r in result.collect():
+        by_group.setdefault(r["g"], {})[tuple(r["itemset"])] = r["support"]
+    for g in ("x", "y"):
+        members = [set(r["items"]) for r in rows if r["g"] == g]
+        threshold = next(r["t"] for r in rows if r["g"] == g)
+        assert by_group.get(g, {}) == brute_force_frequent(members, threshold)
+
+
+def test_one_basket_much_larger_than_the_others(spark):
     spec = "big: " + " ".join(f"i{k}" for k in range(12)) + "; u1: i0 i1 i2; u2: i0 i1; u3: i1 i2 i3"
     baskets = baskets_of(spark, spec)
     expected = brute_force_frequent([set(r["items"]) for r in baskets.collect()], 2)

@@ -62,9 +62,6 @@ def test_pair_counts_brute_force(spark):
     spec = "u1: a b c; u2: a b; u3: a c; u4: a b c d; u5: b d; u6: d e"
     baskets = baskets_of(spark, spec)
     got = {(r["item_a"], r["item_b"]): r["support"] for r in pair_counts(baskets, "user_id", 2).collect()}
-    long_layout = {(r["item_a"], r["item_b"]): r["support"]
-                   for r in pair_counts(baskets, "user_id", 2, layout="long").collect()}
-    assert long_layout == got
     sets = [set(r["items"]) for r in baskets.collect()]
     frequent = {i for i in "abcde" if sum(i in s for s in sets) >= 2}
     want = {}

@@ -101,7 +101,7 @@ def test_json_reader_with_schema(spark):
                '{"business_id": "b4"}']
     spark.createDataFrame([(r,) for r in records], "value string").write.text(ws.path("b"))
     df = read_json_records(spark, ws.path("b"), "business_id string, state string")
-    assert sorted(tuple(r) for r in df.collect()) == [("b1", "NV"), ("b2", "AZ"), ("b4", None)]
+    assert sorted(tuple(r) for r in df.drop("_broken").collect()) == [("b1", "NV"), ("b2", "AZ"), ("b4", None)]
 
 
 def test_saved_itemset_lines(spark):
