@@ -183,7 +183,7 @@ def test_quality_rules_learn_a_planted_fault(spark):
     assert statistics(902) == (2, 10, 1, 0) and statistics(903) == (6, 6, 1, 6)
     unlabelled = judged_texts(spark.createDataFrame(rows, "doc_id long, text string"),
                               spark.createDataFrame([], "doc_id long, quality int, toxic int"), Workspace(spark, "t-q0"))
-    assert unlabelled.where("kept <> not base_failed").count() == 0
+    assert unlabelled.where("kept = base_failed").count() == 0
 
 
 def test_archives_round_trip(spark):
