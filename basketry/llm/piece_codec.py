@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketry.llm.merges import MARK, WORD, merge_vocabulary
 from basketry.llm.workers import ship_package, text_slices
 
-MAX_WORDS = 400_000
+MAX_WORDS = 900_000
 
 
 class PieceCodec:
