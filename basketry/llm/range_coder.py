@@ -2,11 +2,16 @@
 
 A block codes each id as one event: the id that followed the last two ids
 before (order 2), the id that followed the last one (order 1), the block's
-prevailing id (order 0), or a new id given by its bit length and lower bits.
-Event counts under contexts of order 0, 1 and 2 are added up, higher orders
-weighing more, and their sum sets the event's share of the coder's range.
+prevailing id (order 0), or a new id, short or long, whose digits follow.
+Event counts under contexts of order 0, 1 and 2 are added up, and their sum
+sets the event's share of the coder's range. The context of orders 1 and 2 is
+how often in a row that order's prediction has held.
 Every block starts from an empty model, so blocks can be read alone; here
 that also lets NumPy step through one id of every block at a time.
+
+The five counts of a context are 12-bit fields of one integer. A block is
+short enough for no field to overflow, so one addition mixes two contexts and
+one multiplication gives all cumulative counts.
 """
 
 from __future__ import annotations
@@ -15,9 +20,14 @@ import numpy as np
 
 BLOCK_IDS = 1024
 MAX_ID = (1 << 16) - 1
-_EVENTS = 3 + 17
+_SHORT = 1 << 12
+_FIELD = 12
+_MASK = np.uint64((1 << _FIELD) - 1)
+_ONES = np.uint64(sum(1 << _FIELD * n for n in range(5)))
+_SHIFTS = np.arange(0, 5 * _FIELD, _FIELD, dtype=np.uint64)
+_DIGITS = np.array([0, 0, 0, 12, 16], dtype=np.uint64)
 _SLOTS = 1024
-_CONTEXTS = 16
+_TRUST = 4
 _LEAST = np.uint64(1 << 32)
 _WORD = np.uint64(16)
 _TOP = np.uint64(48)
@@ -25,43 +35,49 @@ _ONE = np.uint64(1)
 
 
 class _Model:
-    """Predictions of ``lanes`` blocks, each row on its own."""
+    """Predictions of ``lanes`` blocks, each row on its own.
+
+    A slot holds an id in its lower 16 bits and above them how often in a row
+    that id has followed.
+    """
 
     def __init__(self, lanes: int):
         self.row = np.arange(lanes)
         self.last = np.zeros(lanes, dtype=np.int64)
         self.before = np.zeros(lanes, dtype=np.int64)
-        self.after_two = np.full(lanes * _SLOTS, -1, dtype=np.int32)
-        self.after_one = np.full(lanes * _SLOTS, -1, dtype=np.int32)
-        self.prevailing = np.full(lanes, -1, dtype=np.int64)
+        self.after_two = np.zeros(lanes * _SLOTS, dtype=np.int32)
+        self.after_one = np.zeros(lanes * _SLOTS, dtype=np.int32)
+        self.prevailing = np.zeros(lanes, dtype=np.int64)
         self.votes = np.zeros(lanes, dtype=np.int64)
-        self.counts = np.zeros((lanes * (1 + 2 * _CONTEXTS), _EVENTS), dtype=np.uint16)
-        self.counts[:lanes] = 1
-        self.lanes = lanes
-
-    def predict(self, active: int) -> tuple[np.ndarray, np.ndarray]:
-        """Predicted ids of order 2, 1 and 0, and the cumulative event counts, of the first ``active`` blocks."""
-        row, last, before = self.row[:active], self.last[:active], self.before[:active]
-        mixed = last * 40_503 + before * 30_103
-        self.two = row * _SLOTS + ((mixed >> 4) & (_SLOTS - 1))
-        self.one = row * _SLOTS + ((last * 40_503 >> 4) & (_SLOTS - 1))
-        guesses = np.stack((self.after_two[self.two], self.after_one[self.one], self.prevailing[:active]))
-        self.context_one = self.lanes + row * _CONTEXTS + (last & (_CONTEXTS - 1))
-        self.context_two = self.lanes * (1 + _CONTEXTS) + row * _CONTEXTS + ((mixed >> 8) & (_CONTEXTS - 1))
-        counts = self.counts[:active] + 2 * self.counts[self.context_one] + 4 * self.counts[self.context_two]
-        return guesses, counts.cumsum(axis=1, dtype=np.uint64)
-
-    def learn(self, ids: np.ndarray, events: np.ndarray) -> None:
+        self.counts = np.full(lanes, _ONES)
+        self.counts_one = np.zeros(lanes * _TRUST, dtype=np.uint64)
+        self.counts_two = np.zeros(lanes * _TRUST, dtype=np.uint64)
+
+    def predict(self, active: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids that orders 2, 1 and 0 predict, packed event counts and their total, of the first ``active`` blocks."""
+        row, last = self.row[:active], self.last[:active] * 40_503
+        self.one = row * _SLOTS + (last >> 4 & _SLOTS - 1)
+        self.two = row * _SLOTS + (last + self.before[:active] * 30_103 >> 4 & _SLOTS - 1)
+        self.held_one, self.held_two = self.after_one[self.one], self.after_two[self.two]
+        self.context_one = row * _TRUST + (self.held_one >> 16)
+        self.context_two = row * _TRUST + (self.held_two >> 16)
+        counts = self.counts[:active] + self.counts_one[self.context_one] + self.counts_two[self.context_two]
+        guesses = np.stack((self.held_two & MAX_ID, self.held_one & MAX_ID, self.prevailing[:active]))
+        return guesses, counts, counts * _ONES >> _SHIFTS[4] & _MASK
+
+    def learn(self, ids: np.ndarray, guesses: np.ndarray, events: np.ndarray) -> None:
         active = len(ids)
-        self.counts[self.row[:active], events] += 1
-        self.counts[self.context_one, events] += 1
-        self.counts[self.context_two, events] += 1
-        self.after_two[self.two] = ids
-        self.after_one[self.one] = ids
+        event = _ONE << _SHIFTS[events]
+        self.counts[:active] += event
+        self.counts_one[self.context_one] += event
+        self.counts_two[self.context_two] += event
+        for slots, at, held, guess in ((self.after_two, self.two, self.held_two, guesses[0]),
+                                       (self.after_one, self.one, self.held_one, guesses[1])):
+            slots[at] = ids + (np.where(guess == ids, np.minimum((held >> 16) + 1, _TRUST - 1), 1) << 16)
         votes = self.votes[:active]
-        votes += np.where(ids == self.prevailing[:active], 1, -1)
-        beaten = votes < 0
-        self.prevailing[:active][beaten] = ids[beaten]
+        votes += np.where(ids == guesses[2], 1, -1)
+        beaten = np.flatnonzero(votes < 0)
+        self.prevailing[beaten] = ids[beaten]
         votes[beaten] = 1
         self.before[:active] = self.last[:active]
         self.last[:active] = ids
@@ -98,10 +114,6 @@ class _Range:
         self.size[settled] <<= _WORD
 
 
-def _bit_lengths(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
-
-
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     """Code each block of at most ``BLOCK_IDS`` ids below 65,536; blocks must not grow in length."""
     lengths = np.array([len(block) for block in blocks])
@@ -125,17 +137,15 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     for step in range(steps):
         active = int(np.searchsorted(-lengths, -step, side="left"))
         ids = table[step, :active]
-        guesses, ends = model.predict(active)
-        bits = _bit_lengths(ids)
+        guesses, counts, total = model.predict(active)
         hit = guesses == ids
-        events = np.where(hit[0], 0, np.where(hit[1], 1, np.where(hit[2], 2, 3 + bits)))
-        row = model.row[:active]
-        start = np.where(events > 0, ends[row, events - 1], 0).astype(np.uint64)
-        emit(coder.narrow(coder.size[:active] // ends[:, -1], start, ends[row, events] - start, active))
-        extra = np.where(events > 3, bits - 1, 0)
-        rest = np.where(events > 3, ids - (1 << np.maximum(extra, 0)), 0).astype(np.uint64)
-        emit(coder.narrow(coder.size[:active] >> extra.astype(np.uint64), rest, _ONE, active))
-        model.learn(ids, events)
+        events = np.where(hit[0], 0, np.where(hit[1], 1, np.where(hit[2], 2, np.where(ids < _SHORT, 3, 4))))
+        field, digits = _SHIFTS[events], _DIGITS[events]
+        start = (counts * _ONES << _SHIFTS[1]) >> field & _MASK
+        emit(coder.narrow(coder.size[:active] // total, start, counts >> field & _MASK, active))
+        rest = np.where(events < 3, 0, ids).astype(np.uint64)
+        emit(coder.narrow(coder.size[:active] >> digits, rest, _ONE, active))
+        model.learn(ids, guesses, events)
     final = ((coder.low + (coder.size - _ONE)) >> np.uint64(32)) << np.uint64(32)
     lane = np.arange(lanes)
     words[lane, at] = final >> _TOP
@@ -164,19 +174,18 @@ def decode_blocks(coded: list[bytes], lengths: list[int]) -> list[np.ndarray]:
 
     for step in range(steps):
         active = int(np.searchsorted(-sizes, -step, side="left"))
-        guesses, ends = model.predict(active)
-        row = model.row[:active]
-        unit = coder.size[:active] // ends[:, -1]
-        value = np.minimum((code[:active] - coder.low[:active]) // unit, ends[:, -1] - _ONE)
-        events = (ends <= value[:, None]).sum(axis=1)
-        start = np.where(events > 0, ends[row, events - 1], 0).astype(np.uint64)
-        refill(coder.narrow(unit, start, ends[row, events] - start, active))
-        extra = np.maximum(events - 4, 0)
-        unit = coder.size[:active] >> extra.astype(np.uint64)
-        rest = np.minimum((code[:active] - coder.low[:active]) // unit, (_ONE << extra.astype(np.uint64)) - _ONE)
+        guesses, counts, total = model.predict(active)
+        unit = coder.size[:active] // total
+        value = np.minimum((code[:active] - coder.low[:active]) // unit, total - _ONE)
+        ends = counts * _ONES
+        events = sum((ends >> shift & _MASK <= value).astype(np.int64) for shift in _SHIFTS[:4])
+        field, digits = _SHIFTS[events], _DIGITS[events]
+        start = (ends << _SHIFTS[1]) >> field & _MASK
+        refill(coder.narrow(unit, start, counts >> field & _MASK, active))
+        unit = coder.size[:active] >> digits
+        rest = np.minimum((code[:active] - coder.low[:active]) // unit, (_ONE << digits) - _ONE)
         refill(coder.narrow(unit, rest, _ONE, active))
-        ids = np.where(events < 3, guesses[np.minimum(events, 2), row],
-                       np.where(events == 3, 0, (1 << extra) + rest.astype(np.int64)))
+        ids = np.where(events < 3, guesses[np.minimum(events, 2), model.row[:active]], rest.astype(np.int64))
         table[step, :active] = ids
-        model.learn(ids, events)
+        model.learn(ids, guesses, events)
     return [table[:n, lane] for lane, n in enumerate(lengths)]

@@ -31,7 +31,9 @@ from basketry.sources.storage import Workspace
 
 MAGIC = b"BKTOKID1"
 GROUP_IDS = 2048 * BLOCK_IDS
-MAX_WORDS = 500_000
+MAX_WORDS = 900_000
+_MARK = "|"
+_RUN = 1000
 
 
 class WordIds:
@@ -49,18 +51,37 @@ class WordIds:
         if [self.ids(text) for text in ("a b", "a \n\t b")] != 2 * [self.ids("a") + self.ids("b")]:
             raise ValueError("the tokenizer keeps white space, so words can't be encoded one by one")
         self.words: dict[str, bytes] = {}
+        mark = self.ids(_MARK)
+        if len(mark) != 1 or self.ids(f"a {_MARK} b") != self.ids("a") + mark + self.ids("b"):
+            raise ValueError(f"the tokenizer has no id of its own for {_MARK!r}")
+        self.mark = mark[0]
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of new words; they are encoded in long runs, with a mark after each word.
+
+        Words that hold the mark themselves are encoded one by one.
+        """
+        plain = [word for word in words if _MARK not in word]
+        runs = [plain[i:i + _RUN] for i in range(0, len(plain), _RUN)]
+        joined = [f" {_MARK} ".join([*run, ""]) for run in runs]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = np.flatnonzero(ids == self.mark)
+            starts, packed = np.concatenate(([0], ends[:-1] + 1)) * 4, ids.tobytes()
+            for word, start, end in zip(run, starts.tolist(), (ends * 4).tolist(), strict=True):
+                self.words[word] = packed[start:end]
+        for word in words.difference(plain):
+            self.words[word] = np.array(self.ids(word), dtype="<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         if len(self.words) > MAX_WORDS:
             self.words.clear()
-        new = list({word for words in cut for word in words} - self.words.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
+        self.learn({word for words in cut for word in words} - self.words.keys())
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
 

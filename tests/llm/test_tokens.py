@@ -16,7 +16,7 @@ from basketry.llm.piece_codec import encode_pieces
 from basketry.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from basketry.llm.text_jobs import PIECE_MODEL, WORD_TOKENIZER, read_vocabulary
 from basketry.llm.token_counts import count_tokens, counting_transducer
-from basketry.llm.token_files import read_token_file, read_token_files, write_token_files
+from basketry.llm.token_files import WordIds, read_token_file, read_token_files, write_token_files
 from basketry.sources.storage import Workspace
 
 ALPHABETS = ("ab c▁é漢字かな🙂\0\n\tthe in on er123'<s>", "aab ", "thein", "lo wer", "漢字かな", "\n =-_*", "\x1c  xΣ²")
@@ -62,6 +62,13 @@ def test_range_coder_round_trip(blocks):
         b.tolist() for b in blocks]
 
 
+def test_words_encoded_in_runs_equal_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        encoder = WordIds(file.read())
+    texts = ["", "|", "a|b | c||", "<|endoftext|> x<|startoftext|>y", "e\u0301 \uff5c \u2223", "x\x0by\x0cz\x1f |", "it's 12,3|4"]
+    assert encoder.encode(texts) == [np.array(encoder.ids(text), dtype="<u4").tobytes() for text in texts]
+
+
 def test_token_files_equal_the_library(spark, docs, tmp_path):
     tokenizer = Tokenizer.from_buffer(definition := read_vocabulary(WORD_TOKENIZER))
     files = write_token_files(docs, definition, 2, Workspace(spark, "t-token-files"))
