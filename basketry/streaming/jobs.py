@@ -40,11 +40,11 @@ def _start(df: DataFrame, state_dir: str, name: str, mode: str = "append", sink=
     return writer.foreachBatch(sink).start()
 
 
-def start_extract_interactions(spark: SparkSession, landing_glob: str, state_dir: str,
+def start_extract_interactions(spark: SparkSession, landing_dir: str, state_dir: str,
                                businesses_in_state: DataFrame) -> list[StreamingQuery]:
     """Append (user_id, business_id) rows of arriving records of the given businesses; quarantine bad lines."""
-    rows = extract_interactions(parsed_review_stream(spark, landing_glob), businesses_in_state)
-    rejects = rejected_review_stream(spark, landing_glob)
+    rows = extract_interactions(parsed_review_stream(spark, landing_dir), businesses_in_state)
+    rejects = rejected_review_stream(spark, landing_dir)
     return [_start(rows, state_dir, "interactions"), _start(rejects, state_dir, "quarantine")]
 
 
@@ -56,9 +56,9 @@ _PAIR_COUNT = T.StructType([T.StructField("business_id", T.StringType()), T.Stru
                             T.StructField("n", T.LongType())])
 
 
-def start_item_support(spark: SparkSession, landing_glob: str, state_dir: str) -> StreamingQuery:
+def start_item_support(spark: SparkSession, landing_dir: str, state_dir: str) -> StreamingQuery:
     """Running record counts per (business, user), the state behind per-business counts."""
-    records = parsed_review_stream(spark, landing_glob).where(F.col("business_id").isNotNull())
+    records = parsed_review_stream(spark, landing_dir).where(F.col("business_id").isNotNull())
     counts = records.groupBy("business_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, state_dir, "pair_counts", "update", UpsertLog(f"{state_dir}/pair_counts"))
 
@@ -74,9 +74,9 @@ _USER_COUNT = T.StructType([T.StructField("user_id", T.StringType()), T.StructFi
                             T.StructField("n", T.LongType())])
 
 
-def start_qualified_users(spark: SparkSession, landing_glob: str, state_dir: str) -> StreamingQuery:
+def start_qualified_users(spark: SparkSession, landing_dir: str, state_dir: str) -> StreamingQuery:
     """Running record counts per (user, business) of records naming both."""
-    records = parsed_review_stream(spark, landing_glob).where(
+    records = parsed_review_stream(spark, landing_dir).where(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
     counts = records.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, state_dir, "user_counts", "update", UpsertLog(f"{state_dir}/user_counts"))
@@ -90,9 +90,9 @@ def qualified_users(spark: SparkSession, state_dir: str, more_than: int = QUALIF
     return per_user.where(F.col("n_rows") > more_than)
 
 
-def start_frequent_pairs(spark: SparkSession, landing_glob: str, state_dir: str) -> StreamingQuery:
+def start_frequent_pairs(spark: SparkSession, landing_dir: str, state_dir: str) -> StreamingQuery:
     """Append each new distinct (user, business) pair once; the deduplication state remembers seen pairs."""
-    records = parsed_review_stream(spark, landing_glob).where(
+    records = parsed_review_stream(spark, landing_dir).where(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
     pairs = records.select("user_id", "business_id").dropDuplicates(["user_id", "business_id"])
     return _start(pairs, state_dir, "basket_pairs")
@@ -113,9 +113,9 @@ _DAY_COUNT = T.StructType([T.StructField("day", T.DateType()), T.StructField("bu
                            T.StructField("review_id", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def start_daily_review_counts(spark: SparkSession, landing_glob: str, state_dir: str) -> StreamingQuery:
+def start_daily_review_counts(spark: SparkSession, landing_dir: str, state_dir: str) -> StreamingQuery:
     """Running counts per (UTC day, business, review id); no watermark, so late records still count."""
-    records = parsed_review_stream(spark, landing_glob).where(
+    records = parsed_review_stream(spark, landing_dir).where(
         F.col("business_id").isNotNull() & F.col("date").isNotNull())
     counts = (records.withColumn("day", utc_date(F.col("date")))
               .groupBy("day", "business_id", "review_id").agg(F.count(F.lit(1)).alias("n")))
@@ -129,7 +129,7 @@ def daily_review_counts(spark: SparkSession, state_dir: str) -> DataFrame:
                                                     F.count("review_id").cast("long").alias("n_reviews"))
 
 
-def start_watermarked_counts(spark: SparkSession, landing_glob: str, state_dir: str,
+def start_watermarked_counts(spark: SparkSession, landing_dir: str, state_dir: str,
                              delay: str = LATE_DELAY) -> StreamingQuery:
     """Daily per-business counts, final once the watermark passes; records later than ``delay`` are dropped.
 
@@ -137,7 +137,7 @@ def start_watermarked_counts(spark: SparkSession, landing_glob: str, state_dir:
     by ``delay``, so each day's state is dropped and its row appended once
     the stream has moved past it.
     """
-    records = parsed_review_stream(spark, landing_glob).where(
+    records = parsed_review_stream(spark, landing_dir).where(
         F.col("business_id").isNotNull() & F.col("date").isNotNull())
     counts = (records.withWatermark("date", delay)
               .groupBy(F.window("date", "1 day"), "business_id")
@@ -161,17 +161,24 @@ _FIRST = T.StructType([
 ])
 
 
-def start_dedupe_reviews(spark: SparkSession, landing_glob: str, state_dir: str) -> StreamingQuery:
-    """Keep, per review id, its first arrival: the smallest (file, line_no) seen so far.
+def start_dedupe_reviews(spark: SparkSession, landing_dir: str, state_dir: str) -> StreamingQuery:
+    """Append each review id's first arrival, the smallest (file, line_no) of the batch that brings it first.
 
-    Files arrive in ascending name order, so the smallest position is the
-    first arrival whatever the micro-batch boundaries; the state store
-    remembers every seen id across restarts.
+    Ids already in the output are not written again. A batch replayed after
+    a restart replaces its own rows and is compared with earlier batches only.
     """
-    records = parsed_review_stream(spark, landing_glob).where(F.col("review_id").isNotNull())
-    first = records.groupBy("review_id").agg(
-        F.min(F.struct("file", "line_no", "user_id", "business_id", "stars", "date")).alias("first"))
-    return _start(first, state_dir, "first_arrivals", "update", UpsertLog(f"{state_dir}/first_arrivals"))
+    log = UpsertLog(f"{state_dir}/first_arrivals")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("review_id").agg(
+            F.min(F.struct("file", "line_no", "user_id", "business_id", "stars", "date")).alias("first"))
+        if batch_id:
+            seen = log.before(batch.sparkSession, _FIRST, batch_id).select("review_id")
+            first = first.join(seen, "review_id", "left_anti")
+        log(first, batch_id)
+
+    records = parsed_review_stream(spark, landing_dir).where(F.col("review_id").isNotNull())
+    return _start(records, state_dir, "first_arrivals", sink=append_new)
 
 
 def deduped_reviews(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -39,6 +39,11 @@ class UpsertLog:
             return None
         return snapshots.agg(F.max("through_batch")).first()[0]
 
+    def before(self, spark: SparkSession, schema, batch_id: int) -> DataFrame:
+        """Rows written by the micro-batches before ``batch_id``."""
+        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        return spark.read.schema(full).parquet(self.path).where(F.col("batch_id") < batch_id)
+
     def _logged(self, spark: SparkSession, schema) -> DataFrame:
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
         batches = spark.read.schema(full).parquet(self.path)

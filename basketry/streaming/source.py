@@ -1,8 +1,8 @@
-"""Streaming source of raw review deliveries: JSON-lines files arriving in a landing folder.
+"""Streaming source of raw review deliveries: files of numbered lines arriving in a landing folder.
 
-Each delivery file is read whole (a delivery is a bounded file) and split
-into numbered lines, so the stream carries the same ``(file, line_no,
-line)`` rows as the batch table and the batch parser applies unchanged.
+A landing folder holds Parquet files of ``(file, line_no, line)`` rows, so a
+delivery of any size is read in parallel, a file's name is plain data, and the
+batch parser applies unchanged.
 """
 
 from __future__ import annotations
@@ -12,28 +12,27 @@ from pyspark.sql import functions as F
 
 from basketry.sources.reviews import parse_review_lines, review_line_rejects
 
-# Delivery files land as <landing>/<partition folder>/<file>; the folder names the delivery file.
-DELIVERY_NAME_PATTERN = "name=([^/]+)/"
+LINES = "file string, line_no int, line string"
 
 
-def review_line_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming ``(file, line_no, line)`` rows of every delivery file matching ``landing_glob``."""
-    reader = spark.readStream
+def land_review_lines(lines: DataFrame, landing_dir: str) -> None:
+    """Add ``(file, line_no, line)`` rows to the landing folder; an empty delivery leaves an empty file."""
+    lines.select("file", F.col("line_no").cast("int").alias("line_no"), "line").write.mode("append").parquet(landing_dir)
+
+
+def review_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming ``(file, line_no, line)`` rows of every delivery that lands in ``landing_dir``."""
+    reader = spark.readStream.schema(LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(landing_glob, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), DELIVERY_NAME_PATTERN, 1).alias("file"),
-        F.split(F.col("value"), "\n").alias("_lines"))
-    exploded = files.select("file", F.posexplode("_lines").alias("_pos", "line"), F.size("_lines").alias("_n"))
-    complete = (F.col("_pos") < F.col("_n") - 1) | (F.col("line") != "")
-    return exploded.where(complete).select("file", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    return reader.parquet(landing_dir)
 
 
-def parsed_review_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def parsed_review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed review records of the arriving lines (lines that are JSON objects)."""
-    return parse_review_lines(review_line_stream(spark, landing_glob, max_files_per_trigger))
+    return parse_review_lines(review_line_stream(spark, landing_dir, max_files_per_trigger))
 
 
-def rejected_review_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def rejected_review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving lines that are not JSON objects, with file and line number."""
-    return review_line_rejects(review_line_stream(spark, landing_glob, max_files_per_trigger))
+    return review_line_rejects(review_line_stream(spark, landing_dir, max_files_per_trigger))

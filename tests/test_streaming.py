@@ -7,6 +7,7 @@ from collections import Counter
 from basketry.sources.storage import Workspace
 from basketry.streaming import jobs
 from basketry.streaming.sinks import UpsertLog, run_available
+from basketry.streaming.source import LINES, land_review_lines
 
 # Review deliveries made up for the test: repeats, an edit, a late record, bad lines and a CR.
 FIRST = [
@@ -24,9 +25,8 @@ SECOND = [
 
 
 def _land(spark, landing, name, lines):
-    body = "\n".join(lines)
-    spark.createDataFrame([(body, name)], "value string, name string").write.mode("append") \
-        .partitionBy("name").text(landing)
+    rows = [(name, n, line) for n, line in enumerate(lines, 1)]
+    land_review_lines(spark.createDataFrame(rows, LINES), landing)
 
 
 def _run(query):
@@ -37,21 +37,20 @@ def _run(query):
 def test_streams_survive_a_restart(spark):
     ws = Workspace(spark, "t-stream")
     landing, state = ws.path("landing"), ws.path("state")
-    glob = f"{landing}/*/"
     businesses = spark.createDataFrame([("b1",), ("b1",)], "business_id string")
     starts = {
-        "extract": lambda: jobs.start_extract_interactions(spark, glob, state, businesses),
-        "support": lambda: jobs.start_item_support(spark, glob, state),
-        "daily": lambda: jobs.start_daily_review_counts(spark, glob, state),
-        "dedupe": lambda: jobs.start_dedupe_reviews(spark, glob, state),
+        "extract": lambda: jobs.start_extract_interactions(spark, landing, state, businesses),
+        "support": lambda: jobs.start_item_support(spark, landing, state),
+        "daily": lambda: jobs.start_daily_review_counts(spark, landing, state),
+        "dedupe": lambda: jobs.start_dedupe_reviews(spark, landing, state),
     }
-    _land(spark, landing, "drop-000.json", FIRST)
+    _land(spark, landing, "drop 0.json", FIRST)
     for start in starts.values():
         _run(start())
     compacted = jobs.compact_upsert_logs(spark, state)
     assert set(compacted) == {"pair_counts", "day_counts", "first_arrivals"}
     assert all(batch is not None for batch in compacted.values())
-    _land(spark, landing, "drop-001.json", SECOND)
+    _land(spark, landing, "drop 1%.json", SECOND)
     for start in starts.values():
         _run(start())
     for start in starts.values():
@@ -60,7 +59,7 @@ def test_streams_survive_a_restart(spark):
     extracted = Counter(tuple(r) for r in jobs.extracted_interactions(spark, state).collect())
     assert extracted == Counter({("u1", "b1"): 4, ("u2", "b1"): 2})
     quarantine = spark.read.parquet(f"{state}/quarantine").select("file", "line_no").collect()
-    assert sorted(tuple(r) for r in quarantine) == [("drop-000.json", 4), ("drop-000.json", 5)]
+    assert sorted(tuple(r) for r in quarantine) == [("drop 0.json", 4), ("drop 0.json", 5)]
 
     support = {r["business_id"]: (r["n_records"], r["n_users"]) for r in jobs.item_support(spark, state).collect()}
     assert support == {"b1": (3, 2), "b2": (3, 1)}
@@ -71,20 +70,37 @@ def test_streams_survive_a_restart(spark):
                      ("2024-05-02", "b2"): (1, 1)}
 
     firsts = {r["review_id"]: (r["file"], r["line_no"], r["stars"]) for r in jobs.deduped_reviews(spark, state).collect()}
-    assert firsts == {"r1": ("drop-000.json", 1, 5), "r2": ("drop-000.json", 2, 4), "r4": ("drop-001.json", 2, None),
-                      "r5": ("drop-001.json", 3, None)}
+    assert firsts == {"r1": ("drop 0.json", 1, 5), "r2": ("drop 0.json", 2, 4), "r4": ("drop 1%.json", 2, None),
+                      "r5": ("drop 1%.json", 3, None)}
+
+    written = spark.read.parquet(f"{state}/first_arrivals").groupBy("review_id").count()
+    assert {r["review_id"]: r["count"] for r in written.collect()} == dict.fromkeys(firsts, 1)
+
+
+def test_empty_delivery(spark):
+    ws = Workspace(spark, "t-no-delivery")
+    landing, state = ws.path("landing"), ws.path("state")
+    _land(spark, landing, "none", [])
+    businesses = spark.createDataFrame([("b1",)], "business_id string")
+    _run(jobs.start_extract_interactions(spark, landing, state, businesses))
+    for start in (jobs.start_item_support, jobs.start_qualified_users, jobs.start_frequent_pairs,
+                  jobs.start_daily_review_counts, jobs.start_watermarked_counts, jobs.start_dedupe_reviews):
+        _run(start(spark, landing, state))
+    for result in (jobs.extracted_interactions, jobs.item_support, jobs.qualified_users, jobs.frequent_pairs,
+                   jobs.daily_review_counts, jobs.watermarked_counts, jobs.deduped_reviews):
+        assert result(spark, state).count() == 0
 
 
 def test_watermark_drops_only_late_records(spark):
     ws = Workspace(spark, "t-watermark")
     landing, state = ws.path("landing"), ws.path("state")
-    _land(spark, landing, "drop-000.json", FIRST)
-    _run(jobs.start_watermarked_counts(spark, f"{landing}/*/", state))
-    _land(spark, landing, "drop-001.json", SECOND + [
+    _land(spark, landing, "drop 0.json", FIRST)
+    _run(jobs.start_watermarked_counts(spark, landing, state))
+    _land(spark, landing, "drop 1%.json", SECOND + [
         '{"review_id": "r9", "business_id": "b3", "date": "2024-06-30 00:00:00"}'])
-    _run(jobs.start_watermarked_counts(spark, f"{landing}/*/", state))
-    _land(spark, landing, "drop-002.json", ['{"review_id": "r10", "business_id": "b3", "date": "2024-07-30 00:00:00"}'])
-    _run(jobs.start_watermarked_counts(spark, f"{landing}/*/", state))
+    _run(jobs.start_watermarked_counts(spark, landing, state))
+    _land(spark, landing, "drop 2.json", ['{"review_id": "r10", "business_id": "b3", "date": "2024-07-30 00:00:00"}'])
+    _run(jobs.start_watermarked_counts(spark, landing, state))
     counts = {(str(r["day"]), r["business_id"]): r["n_records"] for r in jobs.watermarked_counts(spark, state).collect()}
     assert ("2023-01-01", "b1") not in counts
     assert counts.get(("2024-05-01", "b1")) == 2
