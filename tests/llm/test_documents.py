@@ -98,14 +98,29 @@ def test_similar_vectors_equal_brute_force(spark):
 
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(n, f"menu\nstory {n}\n\nmenu", "big") for n in range(20)] + [(n, f"story {n}", "big") for n in range(20, 60)]
-    rows += [(100 + n, "menu\nshort", "small") for n in range(4)] + [(200 + n, "menu", None) for n in range(5)]
+    rows += [(100 + n, "menu\nshort", "small") for n in range(4)] + [(200 + n, f"menu\nnote {n}", None) for n in range(5)]
     rows += [(300, None, "big"), (301, "", "big")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_lines", F.lit("clash"))
     found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in
              drop_boilerplate(docs, Workspace(spark, "t-lines")).collect()}
     assert found[3] == ("story 3\n", 4, 2) and found[30] == ("story 30", 1, 0)
-    assert found[100] == ("menu\nshort", 2, 0) and found[200] == ("", 1, 1)
+    assert found[100] == ("menu\nshort", 2, 0) and found[204] == ("note 4", 2, 1)
     assert found[300] == (None, 0, 0) and found[301] == ("", 1, 0) and len(found) == len(rows)
+    assert found[0] == ("menu\nstory 0\n\nmenu", 4, 0) and found[200] == ("menu\nnote 0", 2, 0)
+
+
+def test_copied_articles_are_no_boilerplate(spark):
+    article = "\n".join(f"sentence {n} of the article" for n in range(8))
+    rows = [(n, article, "copies") for n in range(20)] + [(n, f"menu\nstory {n}", "copies") for n in range(20, 60)]
+    rows += [(100 + n, f"{article}\nseen {n} times", "near") for n in range(20)]
+    rows += [(120 + n, f"story {n}", "near") for n in range(40)]
+    rows += [(None, f"menu\nnote {n}", "no ids") for n in range(10)]
+    found = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                             Workspace(spark, "t-copies")).collect()
+    texts = {r["doc_id"]: r["text"] for r in found}
+    assert all(texts[n] == article for n in range(20)) and texts[20] == "menu\nstory 20" and texts[59] == "story 59"
+    assert texts[100] == rows[60][1] and all(texts[100 + n] == f"seen {n} times" for n in range(1, 20))
+    assert sorted(r["n_dropped"] for r in found if r["source"] == "no ids") == [0] + [1] * 9
 
 
 def test_mix_meets_its_targets(spark):
