@@ -15,7 +15,7 @@ from basketry.sources.storage import Workspace
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the lines that more than a tenth of its source's documents hold."""
+    """Every text without the lines that more than a twentieth of its source's documents hold, each of which stays in one."""
     cleaned = drop_boilerplate(read_table(spark, data_dir, "documents"), Workspace(spark, "site-lines"))
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from basketry.sources.storage import Workspace
 
-MAX_RATIO = 0.1
+# A site of twenty like sections shows a notice of one of them on a twentieth of its pages.
+MAX_RATIO = 0.05
 MIN_PAGES = 5
 
 

@@ -33,7 +33,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines that more than a tenth of a source's documents hold out of its texts."""
+    """Take lines that more than a twentieth of a source's documents hold out of all its texts but one."""
     cleaned = drop_boilerplate(docs, Workspace(spark, "pipeline-lines"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -123,6 +123,14 @@ def test_copied_articles_are_no_boilerplate(spark):
     assert sorted(r["n_dropped"] for r in found if r["source"] == "no ids") == [0] + [1] * 9
 
 
+def test_boilerplate_of_one_section_of_a_site(spark):
+    rows = [(n, f"story {n}\nsection notice" if n < 14 else f"story {n}\nshared by few" if n < 20 else f"story {n}", "site")
+            for n in range(200)]
+    found = {r["doc_id"]: r["text"] for r in drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), Workspace(spark, "t-section")).collect()}
+    assert found == {n: f"story {n}" if 0 < n < 14 else text for n, text, _ in rows}
+
+
 def test_mix_meets_its_targets(spark):
     choose = random.Random(4)
     rows = [(n, "w " * min(4000, int(choose.expovariate(0.01))), choose.choice(["a", "b", "c", "c", "c", None]))
