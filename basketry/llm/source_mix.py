@@ -1,17 +1,20 @@
 """Mixing sources to target weights by entropy balancing.
 
 Each source gets a target number of words. Among all ways to take documents
-that meet the targets, the mix stays closest to the corpus in relative
-entropy; its dual is one convex equation per source, solved by Newton steps in
-that source's group, and gives every document an exponentially tilted rate.
-Rates are then rounded into whole copies so that a source's words follow its
-target from the longest documents to the shortest.
+that meet the targets, with no document above a highest number of copies, the
+mix stays closest to the corpus in relative entropy. Its dual has one variable
+per source, the tilt: a document of ``size`` words is taken ``exp(tilt * size)``
+times. Newton steps find all tilts together; the sums of each step are one
+aggregation over the documents' sizes. Rates are then rounded into whole copies
+so that a source's words follow its target from the longest documents to the
+shortest.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from basketry.sources.storage import Workspace
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
+TOLERANCE = 1e-6
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -52,36 +56,65 @@ def source_targets(sizes: DataFrame, workspace: Workspace, weights: tuple[int, .
                           F.least(F.col("weight") * F.lit(level), limit.cast("double")).alias("target"))
 
 
-def tilt(size: float, target: float) -> float:
-    """The dual variable x of one source, for which ``size * exp(x)`` meets ``target``, by Newton steps from 0."""
-    x, step = 0.0, 1.0
-    while abs(step) > 1e-12:
-        step = target / (size * math.exp(x)) - 1
-        x += step
-    return x
+def tilted_rate(tilt: str = "tilt", size: str = "size") -> Column:
+    return F.least(F.exp(F.col(tilt) * F.col(size)), F.lit(float(MAX_COPIES)))
+
+
+def source_tilts(groups: DataFrame, targets: DataFrame, workspace: Workspace) -> DataFrame:
+    """``source`` and ``tilt``, for which the words taken of ``groups`` (``source``, ``size``, ``n``) meet ``targets``.
+
+    Each step sums the words taken (the dual's gradient) and their derivative
+    (its Hessian) by source, and solves for the logarithm of the target. The
+    tilt's bounds narrow with every step; their middle replaces a step that
+    leaves them.
+    """
+    most = math.log(MAX_COPIES)
+    share = F.log(F.try_divide("target", "source_size"))
+    tilts = targets.select(
+        "source", "target", F.when(F.col("target") >= MAX_COPIES * F.col("source_size"), most).otherwise(0.0).alias("tilt"),
+        F.least(share, F.lit(0.0)).alias("low"), F.when(share > 0, most).otherwise(0.0).alias("high"))
+    state = ["target", "tilt", "low", "high"]
+    rate, words = tilted_rate(), F.col("size") * F.col("n")
+    missed, step = 1.0, 0
+    while missed > TOLERANCE:
+        sums = (groups.join(tilts, groups["source"].eqNullSafe(tilts["source"])).select(groups["*"], *state)
+                .groupBy("source", *state).agg(
+                    F.sum(words * rate).alias("taken"),
+                    F.sum(F.when(rate < MAX_COPIES, words * F.col("size") * rate).otherwise(0.0)).alias("slope")))
+        error = F.coalesce(F.abs(F.try_divide("taken", "target") - 1), F.lit(0.0))
+        sums = (sums.withColumn("error", error)
+                .withColumn("low", F.when(F.col("taken") < F.col("target"), F.col("tilt")).otherwise(F.col("low")))
+                .withColumn("high", F.when(F.col("taken") > F.col("target"), F.col("tilt")).otherwise(F.col("high"))))
+        newton = F.col("tilt") + F.log(F.try_divide("target", "taken")) * F.try_divide("taken", "slope")
+        moved = F.when((newton > F.col("low")) & (newton < F.col("high")), newton).otherwise((F.col("low") + F.col("high")) / 2)
+        tilts, seen = workspace.save_observed(
+            sums.select("source", "target", F.when(F.col("error") > TOLERANCE, moved).otherwise(F.col("tilt")).alias("tilt"),
+                        "low", "high", "error"), f"step-{step}", F.max("error").alias("missed"))
+        missed, step = seen["missed"] or 0.0, step + 1
+    return tilts.select("source", "tilt")
 
 
 def _rounded(frame: pd.DataFrame) -> pd.DataFrame:
     """Copies for each document size of one source: ``base`` for all and one more for the first ``more`` documents."""
     frame = frame.sort_values("size", ascending=False)
-    total, target = float((frame["size"] * frame["n"]).sum()), float(frame["target"].iloc[0])
-    rate = min(math.exp(tilt(total, target)), MAX_COPIES) if total and target else 0.0
-    base = math.floor(rate + 1e-9)
+    base = np.floor(frame["rate"] + 1e-9).astype("int64")
     wanted, taken, more = 0.0, 0, []
-    for size, n in zip(frame["size"].tolist(), frame["n"].tolist(), strict=True):
-        wanted += (rate - base) * size * n
-        count = min(n, max(0, round((wanted - taken) / size))) if size else 0
+    for size, n, part, whole in zip(frame["size"].tolist(), frame["n"].tolist(), (frame["rate"] - base).tolist(),
+                                    base.tolist(), strict=True):
+        wanted += part * size * n
+        count = min(n, max(0, round((wanted - taken) / size))) if size and whole < MAX_COPIES else 0
         taken += count * size
         more.append(count)
-    return frame[["source", "size", "first"]].assign(rate=rate, base=base, more=more)
+    return frame[["source", "size", "first", "rate"]].assign(base=base, more=more)
 
 
 def mixed_documents(docs: DataFrame, workspace: Workspace, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``.
 
     ``size`` counts words, ``taken`` the words that the mix takes, at most
-    three times ``size``. Null and empty texts have size 0. A null source is a
-    source of its own. Which documents of one source and size get a further
+    three times ``size``. ``rate`` is the tilted rate that ``copies`` rounds; it
+    depends on the source and on ``size``. Null and empty texts have size 0 and
+    are taken once. A null source is a source of its own. Which documents of one source and size get a further
     copy depends on a hash of their id, so reruns agree. Other columns are
     ignored.
 
@@ -94,9 +127,11 @@ def mixed_documents(docs: DataFrame, workspace: Workspace, weights: tuple[int, .
                        "documents", "place")
     ranked = workspace.save(ranked, "ranked")
     targets = workspace.save(source_targets(ranked, workspace.child("targets"), weights), "targets")
-    groups = ranked.groupBy("source", "size").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    groups = workspace.save(
+        ranked.groupBy("source", "size").agg(F.count("*").alias("n"), F.min("place").alias("first")), "groups")
+    tilts = source_tilts(groups, targets, workspace.child("tilts"))
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    plan = groups.join(targets, same(groups, targets)).select(groups["*"], "target")
+    plan = groups.join(tilts, same(groups, tilts)).select(groups["*"], tilted_rate().alias("rate"))
     plan = workspace.save(
         plan.groupBy("source").applyInPandas(
             _rounded, "source string, size long, first long, rate double, base long, more long"), "plan")

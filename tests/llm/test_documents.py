@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -156,6 +157,12 @@ def test_mix_meets_its_targets(spark):
         if totals[s] > 1000:
             assert abs(sum(q["taken"] for q in found if source[q["doc_id"]] == s) - r["target"]) <= 0.01 * r["target"]
     assert len(found) == len(rows)
+    for s in totals:
+        rates = {r["size"]: r["rate"] for r in found if source[r["doc_id"]] == s}
+        tilts = [math.log(rate) / size for size, rate in rates.items() if size and rate < 3]
+        assert not tilts or max(tilts) - min(tilts) <= 1e-9
+        assert sum(r["size"] * r["rate"] for r in found if source[r["doc_id"]] == s) == pytest.approx(
+            next(r["target"] for r in found if source[r["doc_id"]] == s), rel=1e-5)
 
 
 def test_languages_of_mixed_texts(spark):
