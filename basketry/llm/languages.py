@@ -141,6 +141,7 @@ class Labeller:
     def clear(self) -> None:
         self.places: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.model.languages)), dtype=np.float32)
+        self.known = np.zeros(0, dtype=bool)
 
     def learn(self, words: list[str]) -> None:
         features, counts, scripts = word_features(words)
@@ -150,9 +151,13 @@ class Labeller:
         scores[~allowed & allowed.any(axis=1, keepdims=True)] -= 1000
         self.places.update(zip(words, range(len(self.scores), len(self.scores) + len(words)), strict=True))
         self.scores = np.concatenate((self.scores, scores))
+        self.known = np.concatenate((self.known, allowed.any(axis=1)))
 
     def label(self, texts: list[str]) -> tuple[list[str], list[float], list[list[tuple[str, int]]]]:
-        """Each text's language, the share of its letters in it, and its runs as (language, words)."""
+        """Each text's language, the share of its letters in it, and its runs as (language, words).
+
+        Letters of words whose script no language uses are in no language.
+        """
         languages = self.model.languages
         cut = [[word for word in _WORD.findall(text) if _has_letter(word)] if languages else [] for text in texts]
         if len(self.places) > MAX_WORDS:
@@ -169,10 +174,10 @@ class Labeller:
         labels = viterbi(self.scores[places], lengths, SWITCH_PENALTY)
         letters = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         text_of = np.repeat(np.arange(len(order)), lengths)
-        by_language = np.bincount(text_of * len(languages) + labels, letters, len(order) * len(languages))
+        by_language = np.bincount(text_of * len(languages) + labels, letters * self.known[places], len(order) * len(languages))
         by_language = by_language.reshape(len(order), -1)
         best = by_language.argmax(axis=1)
-        share = by_language.max(axis=1) / by_language.sum(axis=1)
+        share = by_language.max(axis=1) / np.bincount(text_of, letters)
         change = np.flatnonzero(np.diff(text_of, prepend=-1) | np.diff(labels, prepend=-1))
         for at, size in zip(change.tolist(), np.diff(change, append=len(labels)).tolist(), strict=True):
             runs[order[text_of[at]]].append((languages[labels[at]], size))
@@ -214,7 +219,9 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: ``doc_id``, ``lang_pred``, ``score`` and ``spans``, from its text alone.
 
     ``score`` is the share of the text's letters in the predicted language,
-    ``spans`` its runs of one language with their number of words. Null texts
+    ``spans`` its runs of one language with their number of words. Words in a
+    script that no language of the model uses count as letters of none, so a
+    text of such words alone has a language of the model with score 0. Null texts
     and those without a letter are ``und`` with score 0, as is every text if
     the model knows no language. Repeated ids keep their rows.
     """

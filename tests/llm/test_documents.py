@@ -171,16 +171,24 @@ def test_languages_of_mixed_texts(spark):
          ("кошка смотрит на птиц во дворе", "ru")] * 20)]
     model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     asked = [(0, "the cat looked"), (1, "les oiseaux"), (2, None), (3, "12 34 ²!"), (4, "Кошка"), (5, "漢字"), (6, ""),
-             (7, "the cat sat on the mat and looked " + "le chat regarde les oiseaux dans la rue " * 3)]
+             (8, "the cat 漢字漢字漢字"), (7, "the cat sat on the mat and looked " + "le chat regarde les oiseaux dans la rue " * 3)]
     found = {r["doc_id"]: r for r in label_languages(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert [found[n]["lang_pred"] for n in (0, 1, 2, 3, 4, 6, 7)] == ["en", "fr", "und", "und", "ru", "und", "fr"]
     assert found[5]["lang_pred"] in model.languages and all(0 <= r["score"] <= 1 for r in found.values())
+    assert found[5]["score"] == 0 and found[8]["lang_pred"] == "en" and found[8]["score"] == 0.5
     assert [s["lang"] for s in found[7]["spans"]] == ["en", "fr"]
     nothing = fit_languages(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert {r["lang_pred"] for r in label_languages(
         spark.createDataFrame(asked, "doc_id long, text string"), nothing).collect()} == {"und"}
 
 
+def test_pipeline_rejects_texts_in_unknown_scripts(spark):
+    rows = [(n, f"the story number {n} is about the house", "en", "s", 1) for n in range(20)]
+    rows += [(100, "漢字 漢字漢字", None, "s", 1), (101, "the house 漢字漢字漢字漢字漢字", None, "s", 1)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
+    assert {r["doc_id"] for r in kept} == set(range(20))
+
+
 def test_viterbi_equals_enumeration():
     from itertools import product
 
