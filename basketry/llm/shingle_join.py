@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from basketry.llm.blocks import anchors, compared, dealt
 from basketry.llm.components import connected_components
 from basketry.llm.workers import ship_package, text_slices
+from basketry.operators.ordering import with_rank
 from basketry.sources.storage import Workspace
 
 NGRAM_WORDS = 5
@@ -198,13 +199,21 @@ def similar_texts(docs: DataFrame, workspace: Workspace, threshold: float = THRE
 def one_of_each_group(docs: DataFrame, workspace: Workspace, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of :func:`similar_texts`.
 
-    The ids to take out are written first; where their size allows, Spark
+    Rows that share their id, or have none, are compared like any others: each
+    different text of an id is numbered as a document of its own, in the order
+    of ids, those without an id last.
+
+    The numbers to take out are written first; where their size allows, Spark
     joins them without moving texts.
     """
-    found = similar_texts(docs, workspace, threshold)
-    touched = workspace.save(
-        found.groupBy("doc_id").agg(F.min("group_id").alias("group_id"), F.count("*").alias("n"))
-        .where("group_id <> doc_id or n > 1"), "touched")
-    repeated = docs.join(touched.where("group_id = doc_id").select("doc_id"), "doc_id", "left_semi")
-    return (docs.join(touched.select("doc_id"), "doc_id", "left_anti")
-            .unionByName(repeated.dropDuplicates(["doc_id"])))
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    numbers = with_rank(hashed.select("doc_id", "_text_hash").distinct(), [F.col("doc_id").asc_nulls_last(), "_text_hash"],
+                        workspace, "numbers", "_number")
+    different = hashed.dropDuplicates(["doc_id", "_text_hash"])
+    numbered = workspace.save(
+        different.join(numbers, different["doc_id"].eqNullSafe(numbers["doc_id"])
+                       & (different["_text_hash"] == numbers["_text_hash"])).select(*(different[c] for c in docs.columns), "_number"),
+        "numbered")
+    found = similar_texts(numbered.select(F.col("_number").alias("doc_id"), "text"), workspace, threshold)
+    others = workspace.save(found.where("group_id <> doc_id").select(F.col("doc_id").alias("_number")), "others")
+    return numbered.join(others, "_number", "left_anti").select(*docs.columns)

@@ -108,23 +108,12 @@ def _rounded(frame: pd.DataFrame) -> pd.DataFrame:
     return frame[["source", "size", "first", "rate"]].assign(base=base, more=more)
 
 
-def mixed_documents(docs: DataFrame, workspace: Workspace, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``.
-
-    ``size`` counts words, ``taken`` the words that the mix takes, at most
-    three times ``size``. ``rate`` is the tilted rate that ``copies`` rounds; it
-    depends on the source and on ``size``. Null and empty texts have size 0 and
-    are taken once. A null source is a source of its own. Which documents of one source and size get a further
-    copy depends on a hash of their id, so reruns agree. Other columns are
-    ignored.
-
-    A source is handled as a list of its distinct document sizes, so a source
-    or a group of copies with most rows is never gathered in one task.
-    """
+def _mixed(docs: DataFrame, workspace: Workspace, weights: tuple[int, ...]) -> DataFrame:
+    """The rows of :func:`mixed_documents` with their ``source`` and ``text_hash``."""
     ship_package(docs.sparkSession)
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
-    ranked = with_rank(sizes, [F.col("source").asc_nulls_last(), "size", F.xxhash64("doc_id"), "doc_id"], workspace,
-                       "documents", "place")
+    sizes = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count("text").alias("size"))
+    ranked = with_rank(sizes, [F.col("source").asc_nulls_last(), "size", F.xxhash64("doc_id"), "doc_id", "text_hash"],
+                       workspace, "documents", "place")
     ranked = workspace.save(ranked, "ranked")
     targets = workspace.save(source_targets(ranked, workspace.child("targets"), weights), "targets")
     groups = workspace.save(
@@ -138,12 +127,37 @@ def mixed_documents(docs: DataFrame, workspace: Workspace, weights: tuple[int, .
     plan = plan.join(targets, same(plan, targets)).select(plan["*"], "source_size", "target")
     copies = F.col("base") + F.when(F.col("place") - F.col("first") < F.col("more"), 1).otherwise(0)
     return (ranked.join(plan, same(ranked, plan) & (ranked["size"] == plan["size"]))
-            .select("doc_id", ranked["size"], "source_size", "target", "rate", copies.cast("long").alias("copies"))
+            .select("doc_id", ranked["source"], "text_hash", ranked["size"], "source_size", "target", "rate", copies.cast("long").alias("copies"))
             .withColumn("taken", F.col("copies") * F.col("size")))
 
 
+def mixed_documents(docs: DataFrame, workspace: Workspace, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``.
+
+    ``size`` counts words, ``taken`` the words that the mix takes, at most
+    three times ``size``. ``rate`` is the tilted rate that ``copies`` rounds; it
+    depends on the source and on ``size``. Null and empty texts have size 0 and
+    are taken once. A null source is a source of its own. Which documents of one source and size get a further
+    copy depends on a hash of their id, so reruns agree. Other columns are
+    ignored.
+
+    A source is handled as a list of its distinct document sizes, so a source
+    or a group of copies with most rows is never gathered in one task.
+    """
+    return _mixed(docs, workspace, weights).drop("source", "text_hash")
+
+
 def mixture(docs: DataFrame, workspace: Workspace, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """``docs`` as the mix takes them: each document as often as :func:`mixed_documents` says, or not at all."""
-    copies = mixed_documents(docs, workspace, weights).groupBy("doc_id").agg(F.sum("copies").alias("_copies"))
-    taken = docs.dropDuplicates(["doc_id"]).join(copies.where("_copies > 0"), "doc_id")
+    """``docs`` as the mix takes them: each document as often as :func:`mixed_documents` says, or not at all.
+
+    Rows of one id, source and text are one document, taken as often as all of
+    them together. Rows that share only their id, or have none, are documents
+    of their own. Texts are compared by 64-bit hashes.
+    """
+    copies = (_mixed(docs, workspace, weights).groupBy("doc_id", "source", "text_hash")
+              .agg(F.sum("copies").alias("_copies")).where("_copies > 0"))
+    different = docs.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "source", "_text_hash"])
+    taken = different.join(copies, different["doc_id"].eqNullSafe(copies["doc_id"])
+                           & different["source"].eqNullSafe(copies["source"])
+                           & (different["_text_hash"] == copies["text_hash"])).select(different["*"], "_copies")
     return taken.withColumn("_copies", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)

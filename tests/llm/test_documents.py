@@ -16,9 +16,9 @@ from basketry.llm.components import connected_components
 from basketry.llm.cross_polytope import similar_vectors
 from basketry.llm.languages import fit_languages, label_languages, viterbi
 from basketry.llm.quality_rules import judged_texts
-from basketry.llm.shingle_join import similar_texts
+from basketry.llm.shingle_join import one_of_each_group, similar_texts
 from basketry.llm.site_lines import drop_boilerplate
-from basketry.llm.source_mix import mixed_documents
+from basketry.llm.source_mix import mixed_documents, mixture
 from basketry.llm.web_archive import read_archives, write_archives
 from basketry.sources.storage import Workspace
 
@@ -165,6 +165,17 @@ def test_mix_meets_its_targets(spark):
             next(r["target"] for r in found if source[r["doc_id"]] == s), rel=1e-5)
 
 
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    text = lambda n: " ".join(f"w{n}x{i}" for i in range(30))
+    rows = [(1, text(1), "a"), (1, text(2), "a"), (1, text(2), "a"), (None, text(3), "a"), (None, text(4), None), (5, text(1), "a"),
+            (None, text(2), "a"), (6, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = one_of_each_group(docs, Workspace(spark, "t-one"))
+    assert Counter(map(tuple, kept.collect())) == Counter({*rows[:5], rows[7]})
+    mixed = Counter(map(tuple, mixture(docs.where("source is not null"), Workspace(spark, "t-mixture"), (1,)).collect()))
+    assert mixed == Counter(row for row in rows if row[2])
+
+
 def test_languages_of_mixed_texts(spark):
     rows = [(n, text, lang) for n, (text, lang) in enumerate(
         [("the cat sat on the mat and looked at the birds", "en"), ("le chat regarde les oiseaux dans la rue", "fr"),
