@@ -97,3 +97,8 @@ def test_empty_tables(spark):
     files = write_token_files(empty, read_vocabulary(WORD_TOKENIZER), 2, Workspace(spark, "t-no-tokens"))
     assert read_token_files(spark, files).count() == 0
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_range_coder_spends_fewer_bits_on_small_ids():
+    small = np.random.default_rng(3).permutation(BLOCK_IDS) % 256
+    assert 8 * len(encode_blocks([small])[0]) < 10 * BLOCK_IDS
