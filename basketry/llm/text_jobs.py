@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from basketry.llm.piece_codec import encode_pieces
 from basketry.llm.tables import read_table
+from basketry.llm.token_alignment import alignment_statistics
 from basketry.llm.token_counts import count_tokens
 from basketry.llm.token_files import read_token_files, write_token_files
 from basketry.sources.storage import Workspace
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 4096
 END_ID = 2
 
@@ -48,3 +50,10 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every text."""
+    found = alignment_statistics(read_table(spark, data_dir, "documents"), read_vocabulary(BYTE_TOKENIZER),
+                                 read_vocabulary(PIECE_MODEL), Workspace(spark, "token-alignment"))
+    return found.withColumnsRenamed({"n_first": "n_a", "n_second": "n_b"})
