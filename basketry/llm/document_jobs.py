@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.languages import fit_languages, label_languages
+from basketry.llm.personal_data import KINDS, personal_data, written_spans
 from basketry.llm.quality_rules import judged_texts
 from basketry.llm.shingle_join import similar_texts
 from basketry.llm.site_lines import drop_boilerplate
@@ -47,3 +48,12 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every text and whether it is kept, by rules learned from the labelled documents."""
     return judged_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"),
                         Workspace(spark, "text-quality"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every text holds personal data; a digest of the checked formats shows whether two runs agree on them."""
+    found = personal_data(read_table(spark, data_dir, "documents"), Workspace(spark, "personal-data"))
+    count = lambda kind: F.size(F.filter("checked", lambda span: span["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)],
+                        F.sha2(written_spans(F.col("checked")).cast("binary"), 256).alias("base_sha256"),
+                        written_spans(F.col("spans")).alias("spans"))
