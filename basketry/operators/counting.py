@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import contains_all
 from basketry.operators.baskets import non_null_pairs
+from basketry.sources.storage import Workspace
 
 
 def item_counts(rows: DataFrame, basket_col: str, item_col: str) -> DataFrame:
@@ -102,14 +103,16 @@ def count_support(baskets: DataFrame, key_col: str, itemsets: DataFrame) -> Data
     """(itemset, size, support) for every distinct given itemset, 0 where no basket holds it.
 
     Single items take their count from one aggregate. Only larger itemsets
-    enter the containment join, on baskets cut down to their items.
+    enter the containment join, on baskets cut down to their items, which are
+    written once for the join's three uses.
     """
     targets = itemsets.select(F.array_sort("itemset").alias("itemset")).distinct()
     items = basket_items(baskets, key_col).groupBy("item").agg(F.count(F.lit(1)).alias("support"))
     singles = (targets.where(F.size("itemset") == 1).withColumn("item", F.col("itemset")[0])
                .join(items, "item").select("itemset", "support"))
     larger = targets.where(F.size("itemset") > 1)
-    held = restrict_baskets(baskets, key_col, larger.select(F.explode("itemset").alias("item")))
+    held = Workspace(baskets.sparkSession, "counted-baskets").save(
+        restrict_baskets(baskets, key_col, larger.select(F.explode("itemset").alias("item"))), "baskets")
     counts = match_itemsets(held, key_col, larger).groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
     return (targets.join(singles.unionByName(counts), "itemset", "left")
             .select("itemset", F.size("itemset").cast("int").alias("size"),

@@ -14,6 +14,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.plans.common import STATE, review_pairs, state_businesses, workspace
 from basketry.sources import reviews as json_lines
@@ -33,6 +34,24 @@ SELECT r.user_id, r.business_id
 FROM review_records r JOIN businesses b ON r.business_id = b.business_id
 WHERE b.state = 'NV' AND r.user_id IS NOT NULL"""
 
+# Reference SQL: the outcome of each delivered line and the interaction rows it gives.
+REVIEW_DROP_AUDIT_SQL = "WITH " + REVIEW_LINES_CTE + """,
+listed AS (
+    SELECT business_id, count(CASE WHEN state = 'NV' THEN 1 END) AS n FROM businesses
+    WHERE business_id IS NOT NULL GROUP BY business_id
+),
+outcomes AS (
+    SELECT c.file, coalesce(b.n, 0) AS n,
+           CASE WHEN NOT c.is_object THEN 'rejected'
+                WHEN r.user_id IS NULL OR r.business_id IS NULL THEN 'incomplete'
+                WHEN b.business_id IS NULL THEN 'unlisted'
+                WHEN b.n = 0 THEN 'other_state' ELSE 'extracted' END AS outcome
+    FROM review_checked c LEFT JOIN review_records r ON r.file = c.file AND r.line_no = c.line_no
+    LEFT JOIN listed b ON b.business_id = r.business_id
+)
+SELECT file, outcome, count(*) AS n_lines,
+       sum(CASE WHEN outcome = 'extracted' THEN n ELSE 0 END)::BIGINT AS n_interactions
+FROM outcomes GROUP BY file, outcome"""
 
 
 def extract_interactions(facts: DataFrame, businesses_in_state: DataFrame) -> DataFrame:
@@ -68,6 +87,35 @@ def extract_drop_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_interactions_csv(spark, path)
 
 
+def review_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(file, outcome, n_lines, n_interactions): what became of every line of a raw delivery in the extraction.
+
+    A line is ``rejected`` (not one JSON object), ``incomplete`` (no user or
+    business), ``unlisted`` (no record of its business), of an ``other_state``
+    or ``extracted``. The first two are written to a quarantine table with
+    their text. Each file's lines add up to its length, and all interactions to
+    the rows of :func:`extract_drop_interactions`.
+    """
+    ws = workspace(spark, "review-drop-audit")
+    keys = T.StructType([f for f in json_lines.REVIEW_RECORD if f.name in ("user_id", "business_id")])
+    lines = json_lines.classified_review_lines(read_table(spark, data_dir, "review_lines"), keys)
+    broken = (F.when(~F.col("is_record"), "rejected")
+              .when(F.col("user_id").isNull() | F.col("business_id").isNull(), "incomplete"))
+    checked = ws.save(lines.select("file", "line_no", "business_id", broken.alias("outcome"),
+                                   F.when(broken.isNotNull(), F.col("line")).alias("line")), "lines")
+    ws.save(checked.where(F.col("outcome").isNotNull()).select("file", "line_no", "outcome", "line"), "quarantine")
+
+    listed = (read_table(spark, data_dir, "businesses", ["business_id", "state"]).where(F.col("business_id").isNotNull())
+              .groupBy("business_id").agg(F.count(F.when(F.col("state") == STATE, 1)).alias("n")))
+    counted = (checked.groupBy("file", "outcome", "business_id").agg(F.count(F.lit(1)).alias("lines"))
+               .join(listed, "business_id", "left"))
+    outcome = F.coalesce("outcome", F.when(F.col("n").isNull(), "unlisted").when(F.col("n") == 0, "other_state"),
+                         F.lit("extracted"))
+    given = F.when(outcome == "extracted", F.col("n") * F.col("lines")).otherwise(0)
+    return (counted.groupBy("file", outcome.alias("outcome"))
+            .agg(F.sum("lines").alias("n_lines"), F.sum(given).alias("n_interactions")))
+
+
 # Only these keys of the JSON records are read; every other key is ignored.
 BUSINESS_KEYS = "business_id string, state string"
 REVIEW_KEYS = "business_id string, user_id string"

@@ -9,6 +9,7 @@ from basketry.operators import cleaning
 from basketry.plans.common import STATE, workspace
 from basketry.sources import reviews as json_lines
 from basketry.plans.parsing import REVIEW_LINES_CTE
+from basketry.sources.storage import Workspace
 from basketry.sources.tables import REVIEWS, read_table
 
 # Reference SQL (DuckDB) of the data-quality jobs.
@@ -101,8 +102,12 @@ def latest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest(spark, data_dir)
 
 
-def merge_review_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated reviews upserted with the latest delivered versions; written as a table."""
-    ws = workspace(spark, "merge-review-drop")
+def merged_reviews(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
+    """The reviews table after the delivery, with the ``source`` of each row, written as a table."""
     merged = cleaning.merge_by_key(_deduped(spark, data_dir), _latest(spark, data_dir))
     return ws.save(merged, "reviews").select(*[f.name for f in REVIEWS.fields], F.col("source"))
+
+
+def merge_review_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated reviews upserted with the latest delivered versions; written as a table."""
+    return merged_reviews(spark, data_dir, workspace(spark, "merge-review-drop"))

@@ -51,24 +51,20 @@ def classify_interaction_lines(lines: DataFrame) -> DataFrame:
     than two fields) or ``empty_field``. Line numbers start at 1 in every
     file, so the header of each file is its line 1.
 
-    The distinct header texts are written first, a table of known and usually
-    tiny size. Only lines equal to one of them are joined to their file's
-    header; all others stay where they were read.
+    The files' headers are written first, a table of known size, and joined on
+    file and text. Only header lines find a match, so no file is a hot key.
     """
     text = drop_final_cr(F.col("line"))
     firsts = (lines.where(F.col("line_no") == 1)
               .groupBy("file").agg(F.min(text).alias("_header")))
-    headers = Workspace(lines.sparkSession, "csv-headers").save(
-        firsts.select(F.col("_header").alias("_text")).distinct(), "headers")
-    with_text = lines.withColumn("_text", text)
-    alike = with_text.join(headers, "_text", "left_semi").join(firsts, "file", "left")
-    others = with_text.join(headers, "_text", "left_anti").withColumn("_header", F.lit(None).cast("string"))
-    with_text = alike.unionByName(others)
+    headers = Workspace(lines.sparkSession, "csv-headers").save(firsts, "headers")
+    with_text = lines.withColumn("_text", text).join(
+        headers.select("file", F.col("_header").alias("_text"), F.lit(True).alias("_is_header")), ["file", "_text"], "left")
     f1, rest1 = _leading_field(F.col("_text"))
     tail = F.substring(F.col("_rest1"), F.lit(2), F.length(F.col("_rest1")))
     f2, _ = _leading_field(tail)
     staged = with_text.withColumn("_f1", f1).withColumn("_rest1", rest1).withColumn("_f2", f2)
-    reason = (F.when(F.col("_text") == F.col("_header"), F.lit("header"))
+    reason = (F.when(F.col("_is_header"), F.lit("header"))
               .when(F.col("_text") == "", F.lit("empty"))
               .when(~F.col("_rest1").startswith(","), F.lit("short"))
               .when((F.col("_f1") == "") | (F.col("_f2") == ""), F.lit("empty_field")))

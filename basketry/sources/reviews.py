@@ -32,6 +32,8 @@ REVIEW_RECORD = T.StructType([
     T.StructField("date", T.TimestampType()),
 ])
 REVIEW_COLUMNS = [f.name for f in REVIEW_RECORD.fields]
+# Set after each line while it is parsed; no delivery holds this text.
+_CLOSING = "end of line 5f0e6c1d7ab94f7c8c1b2d3e4f506172"
 DATE_TEXT_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
@@ -50,26 +52,35 @@ def _field(value: Column, name: str, data_type: T.DataType) -> Column:
 
 
 def _with_json(lines: DataFrame) -> DataFrame:
-    """Parse each line as the first element of an array that must hold just one more, which follows it here.
+    """Parse each line as the first element of an array that must hold just a closing mark besides.
 
-    An object followed by anything but white space breaks the array or adds
-    an element. A repeated key counts with its last value.
+    An object followed by anything but white space breaks the array, moves the
+    mark or cuts it off. A repeated key counts with its last value.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), drop_final_cr(F.col("line")), F.lit(",0]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), drop_final_cr(F.col("line")), F.lit(f',"{_CLOSING}"]')))
     value = F.variant_get("_array", "$[0]", "variant")
-    alone = (F.variant_get("_array", "$[1]", "variant").isNotNull()
+    alone = ((F.try_variant_get("_array", "$[1]", "string") == _CLOSING)
              & F.variant_get("_array", "$[2]", "variant").isNull())
     is_object = F.coalesce(F.schema_of_variant("_json").startswith("OBJECT") & alone, F.lit(False))
     return (lines.withColumn("_array", wrapped).withColumn("_json", value)
             .withColumn("_is_object", is_object).drop("_array"))
 
 
+def _record_fields(record: T.StructType) -> list[Column]:
+    return [_field(F.col("_json"), f.name, f.dataType).alias(f.name) for f in record.fields]
+
+
+def classified_review_lines(lines: DataFrame, record: T.StructType = REVIEW_RECORD) -> DataFrame:
+    """(file, line_no, line, is_record, <record fields>) for every line; fields are null unless it is a JSON object."""
+    parsed = _with_json(lines).withColumn("_json", F.when(F.col("_is_object"), F.col("_json")))
+    return parsed.select("file", "line_no", "line", F.col("_is_object").alias("is_record"), *_record_fields(record))
+
+
 def parse_review_lines(lines: DataFrame, record: T.StructType = REVIEW_RECORD) -> DataFrame:
     """(file, line_no, <record fields>) for every line that is a JSON object."""
     parsed = _with_json(lines).where("_is_object")
-    fields = [_field(F.col("_json"), f.name, f.dataType).alias(f.name) for f in record.fields]
-    return parsed.select("file", "line_no", *fields)
+    return parsed.select("file", "line_no", *_record_fields(record))
 
 
 def review_line_rejects(lines: DataFrame) -> DataFrame:

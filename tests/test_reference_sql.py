@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from basketry.plans import analysis, basket_jobs, extraction, mining_jobs, parsing, quality, saved
+from basketry.plans import affinity, analysis, basket_jobs, changes, extraction, mining_jobs, parsing, quality, saved
 from tests.oracle import assert_same_rows, duckdb_rows
 
 # Jobs whose output depends most on the dirty rows; they also run on the odd copy of the tables.
@@ -38,6 +38,12 @@ DIRTY_SENSITIVE = [
     (quality.state_filter_misses, quality.STATE_FILTER_MISSES_SQL),
     (quality.latest_review_lines, quality.LATEST_REVIEW_LINES_SQL),
     (quality.merge_review_drop, quality.MERGE_REVIEW_DROP_SQL),
+    (extraction.review_drop_audit, extraction.REVIEW_DROP_AUDIT_SQL),
+    (affinity.similar_businesses, affinity.SIMILAR_BUSINESSES_SQL),
+    (affinity.co_reviewer_groups, affinity.CO_REVIEWER_GROUPS_SQL),
+    (affinity.frequent_review_sequences, affinity.FREQUENT_REVIEW_SEQUENCES_SQL),
+    (changes.refresh_itemsets_after_drop, changes.REFRESH_ITEMSETS_AFTER_DROP_SQL),
+    (changes.rule_backtest, changes.RULE_BACKTEST_SQL),
 ]
 
 MINING = [

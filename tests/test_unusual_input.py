@@ -35,7 +35,7 @@ def test_a_header_counts_in_its_own_file_only(spark):
 def test_exactly_one_json_object_per_line(spark):
     good = ['{"review_id":"r"}', '{"review_id":"r"}\t', ' {"review_id":"r"} ', '{"review_id":"x","review_id":"r"}']
     bad = ['{"a":1} {"b":2}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} junk}', '{"a":1}]', "[]", "1", "", "null",
-           '{"a":1', '{"a":1},']
+           '{"a":1', '{"a":1},', '{"review_id":"a"},{"review_id":"b"}]', '{"review_id":"a"},5]']
     lines = raw_lines(spark, *good, *bad)
     assert [r["review_id"] for r in parse_review_lines(lines).collect()] == ["r"] * len(good)
     assert sorted(r["line_no"] for r in review_line_rejects(lines).collect()) == list(
