@@ -15,10 +15,10 @@ from basketry.operators.baskets import build_baskets
 from basketry.operators.mining import ITEMSETS, frequent_levels
 from basketry.operators.sampling import sampled_frequent_itemsets as sample_and_verify
 from basketry.plans.common import (USER_FLOOR, USER_PER, baskets_cte, grouped_levelwise_sql, interaction_rows,
-                                   levelwise_cte, levelwise_sql, mine, review_pairs, saved_baskets, user_support,
-                                   utc_date, workspace)
+                                   levelwise_cte, levelwise_sql, mine, review_pairs, saved_baskets, user_support, workspace)
 from basketry.plans.mining_jobs import USER_CTE
 from basketry.functions.thresholds import ceil_div_column
+from basketry.functions.times import utc_date
 from basketry.sources.tables import read_table
 
 # Quantiles of raw user basket sizes.

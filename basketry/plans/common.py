@@ -156,11 +156,6 @@ def mine(baskets: DataFrame, min_support: int, ws: Workspace, key_col: str, mine
     return apriori(baskets, min_support, ws, key_col=key_col)
 
 
-def utc_date(ts: Column) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
 def review_pairs(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Reviews with non-null user and business ids."""
     cols = ["user_id", "business_id", *(extra or [])]

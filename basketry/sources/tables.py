@@ -53,12 +53,33 @@ ITEMSET_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+LISTING_SUBMISSIONS = T.StructType([
+    T.StructField("submission_id", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("postal_code", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("submitted_at", T.TimestampType()),
+])
+
+ERASURE_REQUESTS = T.StructType([
+    T.StructField("request_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "businesses": BUSINESSES,
     "reviews": REVIEWS,
     "review_lines": RAW_LINES,
     "interaction_lines": RAW_LINES,
     "itemset_lines": ITEMSET_LINES,
+    "review_feed": RAW_LINES,
+    "listing_submissions": LISTING_SUBMISSIONS,
+    "erasure_requests": ERASURE_REQUESTS,
 }
 
 

@@ -14,15 +14,19 @@ from those pairs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from basketry.functions.times import utc_date
 from basketry.operators.baskets import build_baskets
+from basketry.operators.bursts import review_bursts
 from basketry.operators.counting import pair_counts
-from basketry.plans.common import QUALIFY_MORE_THAN, user_support, utc_date
+from basketry.plans.common import QUALIFY_MORE_THAN, user_support
 from basketry.plans.extraction import extract_interactions
 from basketry.sources.storage import Workspace
 from basketry.streaming.sinks import UpsertLog
@@ -187,6 +191,54 @@ def deduped_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
     return firsts.select("review_id", "first.*")
 
 
+_REVIEW = T.StructType([
+    T.StructField("review_id", T.StringType()),
+    T.StructField("first", T.StructType([
+        T.StructField("file", T.StringType()), T.StructField("line_no", T.IntegerType()),
+        T.StructField("business_id", T.StringType()), T.StructField("stars", T.IntegerType()),
+        T.StructField("date", T.TimestampType())])),
+])
+_BURSTS = T.StructType([
+    T.StructField("business_id", T.StringType()),
+    T.StructField("bursts", T.ArrayType(T.StructType([
+        T.StructField("first_day", T.DateType()), T.StructField("last_day", T.DateType()),
+        T.StructField("n_reviews", T.LongType()), T.StructField("mean_stars", T.DoubleType())]))),
+])
+
+
+def start_review_bursts(spark: SparkSession, landing_dir: str, state_dir: str, since: dt.date) -> StreamingQuery:
+    """Report, after every micro-batch, all bursts of the businesses that it brought reviews of.
+
+    Spark's state keeps the first arrival of each review. A late review changes
+    the days around its own, so a business's bursts are worked out anew from its
+    reviews and replace those reported before; a burst that vanishes leaves an
+    empty report. A replayed batch overwrites its own reports.
+    """
+    reviews, reports = UpsertLog(f"{state_dir}/burst_reviews"), UpsertLog(f"{state_dir}/bursts")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        reviews(batch, batch_id)
+        touched = (reviews.up_to(session, _REVIEW, batch_id).where(F.col("batch_id") == batch_id)
+                   .select("first.business_id").distinct())
+        known = (reviews.up_to(session, _REVIEW, batch_id).groupBy("review_id").agg(F.min("first").alias("first"))
+                 .select("first.*").join(touched, "business_id", "left_semi"))
+        found = review_bursts(known, since)
+        listed = found.groupBy("business_id").agg(
+            F.array_sort(F.collect_list(F.struct(*_BURSTS["bursts"].dataType.elementType.names))).alias("bursts"))
+        reports(touched.join(listed, "business_id", "left"), batch_id)
+
+    records = parsed_review_stream(spark, landing_dir).dropna(subset=["review_id", "business_id", "date"])
+    firsts = records.groupBy("review_id").agg(F.min(F.struct(*_REVIEW["first"].dataType.names)).alias("first"))
+    return _start(firsts, state_dir, "burst_reviews", "update", report)
+
+
+def reported_bursts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(business_id, first_day, last_day, n_reviews, mean_stars) as last reported for each business."""
+    latest = UpsertLog(f"{state_dir}/bursts").latest(spark, ["business_id"], _BURSTS)
+    return latest.select("business_id", F.inline("bursts"))
+
+
 # Upsert logs of the update-mode jobs: folder name, key columns and row schema.
 UPSERT_LOGS = {
     "pair_counts": (["business_id", "user_id"], _PAIR_COUNT),

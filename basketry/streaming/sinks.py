@@ -41,8 +41,12 @@ class UpsertLog:
 
     def before(self, spark: SparkSession, schema, batch_id: int) -> DataFrame:
         """Rows written by the micro-batches before ``batch_id``."""
+        return self.up_to(spark, schema, batch_id - 1)
+
+    def up_to(self, spark: SparkSession, schema, batch_id: int) -> DataFrame:
+        """Rows written by the micro-batches through ``batch_id``, with the ``batch_id`` of each."""
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        return spark.read.schema(full).parquet(self.path).where(F.col("batch_id") < batch_id)
+        return spark.read.schema(full).parquet(self.path).where(F.col("batch_id") <= batch_id)
 
     def _logged(self, spark: SparkSession, schema) -> DataFrame:
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["businesses", "reviews", "review_lines", "interaction_lines", "itemset_lines"]
+TABLES = ["businesses", "reviews", "review_lines", "interaction_lines", "itemset_lines", "review_feed",
+          "listing_submissions", "erasure_requests"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

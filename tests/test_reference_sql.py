@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from basketry.plans import affinity, analysis, basket_jobs, changes, extraction, mining_jobs, parsing, quality, saved
+from basketry.plans import affinity, analysis, basket_jobs, changes, extraction, listings, mining_jobs, parsing, quality, saved
 from tests.oracle import assert_same_rows, duckdb_rows
 
 # Jobs whose output depends most on the dirty rows; they also run on the odd copy of the tables.
@@ -44,6 +44,7 @@ DIRTY_SENSITIVE = [
     (affinity.frequent_review_sequences, affinity.FREQUENT_REVIEW_SEQUENCES_SQL),
     (changes.refresh_itemsets_after_drop, changes.REFRESH_ITEMSETS_AFTER_DROP_SQL),
     (changes.rule_backtest, changes.RULE_BACKTEST_SQL),
+    (listings.duplicate_listings, listings.DUPLICATE_LISTINGS_SQL),
 ]
 
 MINING = [
