@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from basketry.llm.workers import ship_package, text_slices
 from basketry.sources.storage import Workspace
 
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 _SECOND_BITS = 32
 _SPACE = "▁"
 # How byte-level vocabularies of this kind cut a text before they merge bytes.
