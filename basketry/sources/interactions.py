@@ -43,6 +43,11 @@ def _leading_field(text: Column) -> tuple[Column, Column]:
     return value, rest
 
 
+def first_field(text: Column) -> Column:
+    """The first CSV field of a line, unquoted."""
+    return _leading_field(text)[0]
+
+
 def classify_interaction_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``business_id`` and ``reason`` to raw lines.
 

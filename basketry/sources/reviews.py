@@ -31,6 +31,7 @@ REVIEW_RECORD = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("date", T.TimestampType()),
 ])
+USER_KEY = T.StructType([REVIEW_RECORD["user_id"]])
 REVIEW_COLUMNS = [f.name for f in REVIEW_RECORD.fields]
 # Set after each line while it is parsed; no delivery holds this text.
 _CLOSING = "end of line 5f0e6c1d7ab94f7c8c1b2d3e4f506172"
