@@ -21,6 +21,8 @@ from basketry.llm.workers import ship_package
 from basketry.sources.storage import Workspace
 
 MIN_LANGUAGE_SHARE = 0.5
+# A text of which less than this share and fewer than so many words would be left keeps its boilerplate.
+MIN_LEFT_SHARE, MIN_LEFT_WORDS = 0.2, 10
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,8 +35,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines that more than a twentieth of a source's documents hold out of all its texts but one."""
-    cleaned = drop_boilerplate(docs, Workspace(spark, "pipeline-lines"))
+    """Take lines that more than a twentieth of a source's documents hold out of all its texts but one.
+
+    Near copies of one article would shrink to the few words in which they
+    differ, and no longer be told as copies. A text with next to nothing of its
+    own therefore stays whole for the next stage.
+    """
+    cleaned = drop_boilerplate(docs.withColumn("_whole", F.col("text")), Workspace(spark, "pipeline-lines"))
+    stub = ((F.col("n_dropped") > 0) & (F.length("text") < F.length("_whole") * MIN_LEFT_SHARE)
+            & (F.regexp_count("text", F.lit(r"\S+")) < MIN_LEFT_WORDS))
+    cleaned = cleaned.withColumn("text", F.when(stub, F.col("_whole")).otherwise(F.col("text")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
