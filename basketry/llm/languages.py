@@ -8,6 +8,7 @@ texts of a batch are decoded together, one word of each at a time.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -191,7 +192,7 @@ _labellers: dict[int, Labeller] = {}
 
 def _labeller(model: LanguageModel) -> Labeller:
     """The labeller of a model, with the words scored by earlier tasks of the same worker."""
-    key = zlib.crc32(model.trigrams.tobytes())
+    key = zlib.crc32(pickle.dumps(model))
     if key not in _labellers:
         _labellers.clear()
         _labellers[key] = Labeller(model)

@@ -42,8 +42,6 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, begin and end ids included."""
         cut = [WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
         if len(self.words) > MAX_WORDS:
             self.words.clear()
         new = list({word for words in cut for word in words} - self.words.keys())
@@ -67,7 +65,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     """One row per document: id, ``ids`` (little-endian unsigned 32-bit integers) and ``decoded`` text.
 
     Null and empty texts hold only the begin and end ids and decode to an empty
-    text. Repeated ids keep their rows; other columns are ignored. A text is
+    text. Repeated and null ids keep their rows; other columns are ignored. A text is
     handled whole, whatever its length.
     """
     ship_package(docs.sparkSession)
@@ -78,7 +76,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
             ids = codec.encode(part["text"].tolist())
             yield pd.DataFrame({"id": part["id"], "ids": ids, "decoded": codec.decode(ids)})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInPandas(encode, f"id {kind}, ids binary, decoded string")
-            .withColumnRenamed("id", id_col))
+    # As text, ids stay exact beside a null one.
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    return (rows.mapInPandas(encode, "id string, ids binary, decoded string")
+            .select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "ids", "decoded"))

@@ -161,8 +161,8 @@ def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
 
     ``chunk_tokens`` holds the running token count at the end of every 16,384
     characters. Counts are those of the model's own library without begin and
-    end tokens. Null and empty texts have no tokens; repeated ids keep their
-    rows; other columns are ignored.
+    end tokens. Null and empty texts have no tokens; repeated and null ids keep
+    their rows; other columns are ignored.
     """
     ship_package(docs.sparkSession)
 
@@ -173,8 +173,8 @@ def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
             yield pd.DataFrame({"id": part["id"], "n_bytes": part["n_bytes"],
                                 "n_tokens": [c[-1] for c in counts], "chunk_tokens": counts})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+    # As text, ids stay exact beside a null one.
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInPandas(count, f"id {kind}, n_bytes long, n_tokens long, chunk_tokens array<long>")
-            .withColumnRenamed("id", id_col))
+    return (rows.mapInPandas(count, "id string, n_bytes long, n_tokens long, chunk_tokens array<long>")
+            .select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_bytes", "n_tokens", "chunk_tokens"))

@@ -262,3 +262,27 @@ def test_pipeline_on_odd_documents(spark):
             if number == 2 and frame.count():
                 ids = [r["doc_id"] for r in frame.collect()]
                 assert len(ids) == len(set(ids)) and not {100, 101, 102} & set(ids)
+
+
+def test_pipeline_keeps_one_of_many_near_copies(spark):
+    """20 near copies among 60 pages leave one whole article; short articles under a common menu all stay."""
+    words = lambda seed, n: " ".join(random.Random(seed).choices([f"word{i}" for i in range(3000)], k=n))
+    article, menu = "\n".join(words(n, 12) for n in range(20)), "\n".join(words(100 + n, 10) for n in range(12))
+    rows = [(n, f"{article}\nseen {n} times", "en", "copies", 0) for n in range(20)]
+    rows += [(n, words(n, 200), "en", "copies", 0) for n in range(20, 60)]
+    rows += [(n, f"{menu}\n{words(n, 15)}", "en", "menus", 0) for n in range(100, 140)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    cleaned = Workspace(spark, "t-stubs").save(corpus_pipeline.without_boilerplate(spark, docs, ""), "cleaned")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_near_duplicates(spark, cleaned, "").collect()}
+    copies = [text for n, text in left.items() if n < 20]
+    assert len(copies) == 1 and copies[0].startswith(article)
+    assert set(range(20, 60)) | set(range(100, 140)) <= set(left)
+
+
+def test_languages_may_be_renamed(spark):
+    """A second model of equal texts and other names must not answer with the first one's."""
+    asked = spark.createDataFrame([(1, "the cat looked")], "doc_id long, text string").coalesce(1)
+    for name in ("en", "anglais"):
+        rows = [(n, text, lang) for n, (text, lang) in enumerate([("the cat sat on the mat", name), ("le chat dort", "fr")] * 20)]
+        model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        assert label_languages(asked, model).first()["lang_pred"] == name

@@ -47,6 +47,13 @@ def test_pieces_equal_the_library(spark, docs):
         assert counts[row["doc_id"]] == len(ids) - 2
 
 
+def test_ids_stay_exact_beside_a_null(spark):
+    model, ids = read_vocabulary(PIECE_MODEL), {None, 2 ** 60 + 1}
+    docs = spark.createDataFrame([(n, "text") for n in ids], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in encode_pieces(docs, model).collect()} == ids
+    assert {r["doc_id"] for r in count_tokens(docs, model).collect()} == ids
+
+
 def test_counts_don_t_depend_on_chunks():
     transducer = counting_transducer(read_vocabulary(PIECE_MODEL))
     for text in random_texts(2000):
