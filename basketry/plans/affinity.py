@@ -1,7 +1,8 @@
 """What reviewing the same businesses says about businesses and users.
 
 Jobs on the ``reviews`` table: similar businesses, groups of accounts that
-review alike, orders in which businesses are visited, and recommendations.
+review alike, orders in which businesses are visited, recommendations, pairs
+that attract the same people, and ratings freed from the reviewers' leniency.
 """
 
 from __future__ import annotations
@@ -11,15 +12,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators.chance import PAIRS, pairs_beyond_chance
+from basketry.operators.leniency import adjusted_means
 from basketry.operators.sequences import SEQUENCES, frequent_sequences
 from basketry.operators.similarity import most_similar, similar_members
 from basketry.operators.taste import unseen_favourites
-from basketry.plans.common import review_pairs, user_support, workspace
+from basketry.plans.common import review_pairs, saved_baskets, user_support, workspace
 
 # Similar businesses shown with each business, and businesses recommended to each user.
 SHOWN_SIMILAR = RECOMMENDED = 10
 # Accounts are linked when they share this many businesses and this part of all they reviewed.
 MIN_COMMON, MIN_SHARE = 3, Fraction(1, 2)
+# How strongly adjusted ratings are drawn to the mean: as by this many reviews that equal it.
+RATING_PULL = 5
 
 _HELD = """held AS (
     SELECT DISTINCT user_id AS u, business_id AS b FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL
@@ -95,3 +100,21 @@ def learned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     found = unseen_favourites(review_pairs(spark, data_dir, ["stars"]), "user_id", "business_id", "stars", RECOMMENDED,
                               workspace(spark, "learned-recommendations"))
     return found.withColumnsRenamed({"user": "user_id", "item": "business_id"})
+
+
+def co_reviews_beyond_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of businesses with many common reviewers, and whether their popularity alone explains these."""
+    ws = workspace(spark, "co-reviews-beyond-chance")
+    baskets, n_users = saved_baskets(review_pairs(spark, data_dir), "user_id", "business_id", ws)
+    if not n_users:
+        return spark.createDataFrame([], PAIRS)
+    return pairs_beyond_chance(baskets, "user_id", user_support(n_users), ws)
+
+
+def adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating of each business without its reviewers' strictness or leniency; few reviews count for less."""
+    reviews = review_pairs(spark, data_dir, ["review_id", "stars"]).where(F.col("stars").between(1, 5))
+    found = adjusted_means(reviews.dropDuplicates(["review_id"]), "user_id", "business_id", "stars", RATING_PULL,
+                           workspace(spark, "adjusted-ratings"))
+    return found.withColumnsRenamed(
+        {"item": "business_id", "n": "n_reviews", "mean": "mean_stars", "adjusted": "adjusted_stars"})

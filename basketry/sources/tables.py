@@ -71,6 +71,18 @@ ERASURE_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampType()),
 ])
 
+LINEITEM = T.StructType([
+    T.StructField("l_orderkey", T.LongType()),
+    T.StructField("l_partkey", T.LongType()),
+    T.StructField("l_extendedprice", T.DoubleType()),
+    T.StructField("l_discount", T.DoubleType()),
+])
+
+PART = T.StructType([
+    T.StructField("p_partkey", T.LongType()),
+    T.StructField("p_brand", T.StringType()),
+])
+
 SCHEMAS = {
     "businesses": BUSINESSES,
     "reviews": REVIEWS,
@@ -80,6 +92,8 @@ SCHEMAS = {
     "review_feed": RAW_LINES,
     "listing_submissions": LISTING_SUBMISSIONS,
     "erasure_requests": ERASURE_REQUESTS,
+    "lineitem": LINEITEM,
+    "part": PART,
 }
 
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["businesses", "reviews", "review_lines", "interaction_lines", "itemset_lines", "review_feed",
-          "listing_submissions", "erasure_requests"]
+          "listing_submissions", "erasure_requests", "lineitem", "part"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
