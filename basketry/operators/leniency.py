@@ -49,14 +49,14 @@ def adjusted_means(ratings: DataFrame, rater_col: str, item_col: str, stars_col:
         cells.groupBy("item").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"), excess.alias("excess")), "items")
 
     given = raters.select("rater", (F.col("excess") / F.col("weight")).alias("given"))
+    cells = workspace.save(cells.join(raters.select("rater", "weight"), "rater").select("rater", "item", "n", "weight"), "cells")
     error = F.col("excess") - F.col("back")
     weight = F.col("n") + F.lit(pull)
     state = items.join(_returned(cells, given), "item").select(
         "item", weight.alias("weight"), F.lit(0.0).alias("b"), error.alias("error"), (error / weight).alias("value"))
     for step in range(MAX_STEPS):
-        given = (cells.join(state.select("item", "value"), "item")
-                 .groupBy("rater").agg(F.sum(F.col("n") * F.col("value")).alias("given"))
-                 .join(raters, "rater").select("rater", (F.col("given") / F.col("weight")).alias("given")))
+        given = cells.join(state.select("item", "value"), "item").groupBy("rater").agg(
+            (F.sum(F.col("n") * F.col("value")) / F.first("weight")).alias("given"))
         moved = F.col("weight") * F.col("value") - F.col("back")
         state, sums = workspace.save_observed(
             state.join(_returned(cells, given), "item").select("*", moved.alias("moved")), f"step-{step}",
