@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.workers import ship_package, text_slices
+from basketry.llm.workers import kept_tool, releasing, ship_package, text_slices
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 20_000
@@ -187,16 +187,9 @@ class Labeller:
         return names, shares, runs
 
 
-_labellers: dict[int, Labeller] = {}
-
-
 def _labeller(model: LanguageModel) -> Labeller:
-    """The labeller of a model, with the words scored by earlier tasks of the same worker."""
-    key = zlib.crc32(pickle.dumps(model))
-    if key not in _labellers:
-        _labellers.clear()
-        _labellers[key] = Labeller(model)
-    return _labellers[key]
+    """The labeller of a model, with the words scored earlier in the same task."""
+    return kept_tool(("labeller", zlib.crc32(pickle.dumps(model))), lambda: Labeller(model))
 
 
 def language_of(model: LanguageModel):
@@ -204,6 +197,7 @@ def language_of(model: LanguageModel):
     budget = 24_000_000 // max(4, len(model.languages))
 
     @F.pandas_udf("lang_pred string, score double, spans array<struct<lang string, n_words int>>")
+    @releasing
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         labeller = _labeller(model)
         for texts in batches:

@@ -8,7 +8,6 @@ turns the ids of each whole text back into text.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.merges import MARK, WORD, merge_vocabulary
-from basketry.llm.workers import ship_package, text_slices
+from basketry.llm.workers import kept_tool, releasing, ship_package, text_slices
 
 MAX_WORDS = 900_000
 
@@ -54,10 +53,9 @@ class PieceCodec:
         return [self.vocabulary.library.decode(np.frombuffer(row, dtype="<u4").tolist()) for row in ids]
 
 
-@functools.lru_cache(maxsize=2)
 def piece_codec(model: bytes, begin: bool, end: bool) -> PieceCodec:
-    """The codec of a model, with the words learned by earlier tasks of the same worker."""
-    return PieceCodec(model, begin, end)
+    """The codec of a model, with the words learned earlier in the same task."""
+    return kept_tool(("piece codec", model, begin, end), lambda: PieceCodec(model, begin, end))
 
 
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
@@ -70,6 +68,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     """
     ship_package(docs.sparkSession)
 
+    @releasing
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = piece_codec(model, begin, end)
         for part in text_slices(frames):

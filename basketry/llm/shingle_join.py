@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.blocks import anchors, compared, dealt
 from basketry.llm.components import connected_components
-from basketry.llm.workers import ship_package, text_slices
+from basketry.llm.workers import kept_tool, releasing, ship_package, text_slices
 from basketry.operators.ordering import with_rank
 from basketry.sources.storage import Workspace
 
@@ -46,9 +46,6 @@ class WordHashes(dict):
         return value
 
 
-_word_hashes = WordHashes()
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> _SHIFT)) * _MIX
     return values ^ (values >> _SHIFT)
@@ -66,12 +63,13 @@ def ngram_hashes(texts: Iterable[str], size: int = NGRAM_WORDS) -> tuple[np.ndar
     A text of fewer words than ``size`` has one n-gram of all its words; a
     text without words has none.
     """
-    if len(_word_hashes) > MAX_WORDS:
-        _word_hashes.clear()
+    word_hashes = kept_tool("word hashes", WordHashes)
+    if len(word_hashes) > MAX_WORDS:
+        word_hashes.clear()
     out, counts, whole = [], [], []
     for text in texts:
         row = _words(text)
-        hashes = np.fromiter(map(_word_hashes.__getitem__, row), dtype=np.uint64, count=len(row))
+        hashes = np.fromiter(map(word_hashes.__getitem__, row), dtype=np.uint64, count=len(row))
         width = min(size, len(row))
         n = len(row) - width + 1 if row else 0
         total = np.full(n, len(row) if 0 < len(row) < size else 0, dtype=np.uint64)
@@ -100,6 +98,7 @@ def band_hashes(grams: np.ndarray, counts: np.ndarray, bands: int, rows: int) ->
 def signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     """(``doc_id``, ``words``: hash of all words in order, ``bands``) of every text with a word."""
 
+    @releasing
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in text_slices(frames):
             grams, counts, words = ngram_hashes(part["text"], size)
@@ -169,6 +168,7 @@ def similar_texts(docs: DataFrame, workspace: Workspace, threshold: float = THRE
         .join(classes.select(F.col("class_id").alias("node"), "copies"), "node")
         .select(F.col("node").alias("doc_id"), "component", "n", "copies"), "members")
 
+    @releasing
     def gram_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in text_slices(frames):
             grams, counts, _ = ngram_hashes(part["text"], size)

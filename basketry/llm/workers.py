@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import os
+import sys
 import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from pathlib import Path
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import SparkSession
@@ -15,6 +19,37 @@ _SHIPPED = "_basketry_package_shipped"
 
 TEXT_BUDGET = 1_000_000
 
+_kept: dict[Hashable, Any] = {}
+
+
+def _release() -> None:
+    """Forget what is kept and hand the memory back to the system."""
+    _kept.clear()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def kept_tool(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` builds, kept in this Python worker until another tool is needed or the task ends."""
+    if key not in _kept:
+        _release()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task`` over Arrow batches, with what it kept released at its end.
+
+    Workers outlive a stage; words that they remembered would take memory from
+    the stages after it.
+    """
+    @functools.wraps(task)
+    def run(frames: Iterator) -> Iterator:
+        yield from task(frames)
+        _release()
+
+    return run
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per Spark application.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from basketry.llm.components import connected_components
 from basketry.llm.cross_polytope import similar_vectors
-from basketry.llm.languages import fit_languages, label_languages, viterbi
+from basketry.llm.languages import LanguageModel, _labeller, fit_languages, label_languages, viterbi
 from basketry.llm.quality_rules import judged_texts
-from basketry.llm.shingle_join import one_of_each_group, similar_texts
+from basketry.llm.shingle_join import ngram_hashes, one_of_each_group, similar_texts
 from basketry.llm.site_lines import drop_boilerplate
 from basketry.llm.source_mix import mixed_documents, mixture
 from basketry.llm.web_archive import read_archives, write_archives
+from basketry.llm.workers import releasing
 from basketry.sources.storage import Workspace
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -286,3 +288,21 @@ def test_languages_may_be_renamed(spark):
         rows = [(n, text, lang) for n, (text, lang) in enumerate([("the cat sat on the mat", name), ("le chat dort", "fr")] * 20)]
         model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
         assert label_languages(asked, model).first()["lang_pred"] == name
+
+
+def test_words_are_remembered_for_one_task_alone():
+    model = LanguageModel(["en"], np.zeros((1 << 15, 1), dtype=np.float32), np.ones((30, 1), dtype=bool))
+    seen = []
+
+    def task(frames):
+        labeller = _labeller(model)
+        for texts in frames:
+            labeller.label(texts)
+            seen.append(weakref.ref(_labeller(model)))
+            yield len(labeller.places)
+
+    assert list(releasing(task)(iter([["some words"], ["more words"]]))) == [2, 3]
+    assert [labeller() for labeller in seen] == [None, None]
+    labeller = weakref.ref(_labeller(model))
+    ngram_hashes(["some words"])
+    assert labeller() is None
