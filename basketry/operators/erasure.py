@@ -50,11 +50,13 @@ def without_users(owned: DataFrame, users: DataFrame) -> DataFrame:
     """The rows that belong to none of ``users``, without ``owners``; other rows stay as they are.
 
     Only rows that name several users need a second look: these few are told
-    apart by all their columns.
+    apart by all their columns. Tables of rows with a ``user_id`` have none.
     """
     columns = [c for c in owned.columns if c != "owners"]
-    several = F.size("owners") > 1
     gone = users.select(F.col("user_id").alias("_owner"))
+    if "user_id" in columns:
+        return owned.withColumn("_owner", F.get("owners", F.lit(0))).join(gone, "_owner", "left_anti").select(*columns)
+    several = F.size("owners") > 1
     single = owned.where(~several).withColumn("_owner", F.get("owners", F.lit(0))).join(gone, "_owner", "left_anti")
     listed = owned.where(several)
     named = (listed.select(*columns, F.explode("owners").alias("_owner")).join(gone, "_owner", "left_semi")

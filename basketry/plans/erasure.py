@@ -25,13 +25,16 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_id, source, n_rows): rows of each user to erase in each table, 0 where there are none.
 
     Writes every table without these rows and reads it back; a row of such a
-    user left there is an error.
+    user left there is an error. Raw lines are parsed once to find their owners
+    and once more, as written, for that check.
     """
     ws = workspace(spark, "erase-users")
     users = ws.save(requested_users(read_table(spark, data_dir, "erasure_requests")), "users")
     found = []
     for name, owned in OWNED_TABLES.items():
         rows = owned(read_table(spark, data_dir, name))
+        if "line" in rows.columns:
+            rows = ws.save(rows, f"{name}-owners")
         found.append(rows_of_users(rows, users).withColumn("source", F.lit(name)))
         cleaned = ws.save(without_users(rows, users), name)
         if not rows_of_users(owned(cleaned), users).isEmpty():

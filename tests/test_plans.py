@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from basketry.operators.counting import match_itemsets, pair_counts
-from basketry.plans import extraction, parsing
+from basketry.plans import erasure, extraction, parsing
 from basketry.sources.storage import Workspace
 from tests.helpers import baskets_of
 
@@ -47,3 +47,18 @@ def test_raw_line_parsers_use_no_python(spark, small_dir):
         plan = _plan(job(spark, small_dir))
         assert not any(word in plan for word in FORBIDDEN), plan
     assert Workspace(spark, "t-plan").root
+
+
+def test_erasure_finds_owners_once(spark, small_dir, monkeypatch):
+    plans, without_users = [], erasure.without_users
+
+    def spied(rows, users):
+        left = without_users(rows, users)
+        plans.append(_plan(left))
+        return left
+
+    monkeypatch.setattr(erasure, "without_users", spied)
+    erasure.erase_users(spark, small_dir)
+    reviews, *lines = plans
+    assert reviews.count("ReadSchema") == 2, "the reviews and the users are read once each"
+    assert len(lines) == 3 and all("owners:array<string>" in plan for plan in lines)
