@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from basketry.operators.counting import match_itemsets, pair_counts
+from basketry.operators.mining import _extended
 from basketry.plans import erasure, extraction, parsing
 from basketry.sources.storage import Workspace
 from tests.helpers import baskets_of
@@ -49,6 +50,14 @@ def test_raw_line_parsers_use_no_python(spark, small_dir):
     assert Workspace(spark, "t-plan").root
 
 
+def test_growing_itemsets_shuffle_basket_rows(spark):
+    state = spark.createDataFrame([("u1", 1, ["a"]), ("u1", 1, ["b"])], "user_id string, _ms long, prefix array<string>")
+    items = spark.createDataFrame([("u1", "a"), ("u1", "b")], "user_id string, _next string")
+    grown = _extended(state, items, ["user_id"], ["_ms"])
+    assert [tuple(row) for row in grown.collect()] == [(1, ["a", "b"], "u1")]
+    assert "BroadcastHashJoin" not in _plan(grown)
+
+
 def test_erasure_finds_owners_once(spark, small_dir, monkeypatch):
     plans, without_users = [], erasure.without_users
 
