@@ -7,13 +7,16 @@ little-endian:
 ``BKTOKID1``, then per group: number of blocks and of documents ending in it
 (2 x uint32); per block its ids, coded bytes and CRC-32 of the ids (3 x
 uint32); per ended document its id and number of ids (2 x int64); the coded
-blocks. A document may span groups but not files.
+blocks, the first with the group's id frequencies. A document may span groups
+but not files.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -30,10 +33,56 @@ from basketry.llm.workers import ship_package, text_slices
 from basketry.sources.storage import Workspace
 
 MAGIC = b"BKTOKID1"
-GROUP_IDS = 2048 * BLOCK_IDS
+GROUP_IDS = 4096 * BLOCK_IDS
 MAX_WORDS = 900_000
 _MARK = "|"
 _RUN = 1000
+# A common way to cut text; under it, words of these characters fall into runs that can be encoded alone.
+_CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+")
+_PIECES = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
+class PieceIds:
+    """Encodes lower-case runs of letters or of signs, and single digits, without cutting or normalizing them again."""
+
+    def __init__(self, definition: dict):
+        from tokenizers import Tokenizer
+
+        bytes_only = definition["pre_tokenizer"]["pretokenizers"][1]
+        cut = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}
+        self.tokenizer = Tokenizer.from_str(json.dumps(
+            {**definition, "normalizer": None, "added_tokens": [], "pre_tokenizer": cut}))
+        suffix, vocabulary = definition["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self.pieces: dict[str, bytes] = {}
+
+    @staticmethod
+    def suits(definition: dict) -> bool:
+        """Whether the tokenizer cuts text in the common way and marks the last token of each run."""
+        cut, normalizer = definition["pre_tokenizer"] or {}, definition["normalizer"] or {}
+        steps = cut.get("pretokenizers", [])
+        return (normalizer.get("normalizers") == _NORMALIZERS and len(steps) == 2
+                and steps[0].get("pattern") == {"Regex": _CUT} and steps[0].get("invert") is True
+                and steps[0].get("behavior") == "Removed"
+                and steps[1]["type"] == "ByteLevel" and not steps[1]["use_regex"] and not steps[1]["add_prefix_space"]
+                and bool(definition["model"].get("end_of_word_suffix"))
+                and all(token["content"].startswith("<") for token in definition["added_tokens"]))
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        cut = [(word,) if word.isalpha() else _PIECES.findall(word) for word in map(str.lower, words)]
+        new = list({piece for pieces in cut for piece in pieces} - self.pieces.keys())
+        runs = [new[i:i + _RUN] for i in range(0, len(new), _RUN)]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast(list(map(" ".join, runs)), add_special_tokens=False),
+                              strict=True):
+            ids = np.array(found.ids, dtype="<u4")
+            ends, packed = (np.flatnonzero(self.last[ids]) + 1) * 4, ids.tobytes()
+            starts = np.concatenate(([0], ends[:-1]))
+            for piece, start, end in zip(run, starts.tolist(), ends.tolist(), strict=True):
+                self.pieces[piece] = packed[start:end]
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
 
 class WordIds:
@@ -51,6 +100,8 @@ class WordIds:
         if [self.ids(text) for text in ("a b", "a \n\t b")] != 2 * [self.ids("a") + self.ids("b")]:
             raise ValueError("the tokenizer keeps white space, so words can't be encoded one by one")
         self.words: dict[str, bytes] = {}
+        rules = json.loads(definition)
+        self.pieces = PieceIds(rules) if PieceIds.suits(rules) else None
         mark = self.ids(_MARK)
         if len(mark) != 1 or self.ids(f"a {_MARK} b") != self.ids("a") + mark + self.ids("b"):
             raise ValueError(f"the tokenizer has no id of its own for {_MARK!r}")
@@ -60,10 +111,17 @@ class WordIds:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def learn(self, words: set[str]) -> None:
-        """Remember the ids of new words; they are encoded in long runs, with a mark after each word.
+        """Remember the ids of new words, those of plain characters by their pieces.
 
-        Words that hold the mark themselves are encoded one by one.
+        Others are encoded in long runs, with a mark after each word, or one by
+        one if they hold the mark themselves.
         """
+        if self.pieces:
+            simple = [word for word in words if _PLAIN.fullmatch(word)]
+            self.words.update(zip(simple, self.pieces.encode(simple), strict=True))
+            words = words.difference(simple)
+        if not words:
+            return
         plain = [word for word in words if _MARK not in word]
         runs = [plain[i:i + _RUN] for i in range(0, len(plain), _RUN)]
         joined = [f" {_MARK} ".join([*run, ""]) for run in runs]
@@ -79,10 +137,17 @@ class WordIds:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-        if len(self.words) > MAX_WORDS:
+        n_pieces = len(self.pieces.pieces) if self.pieces else 0
+        if len(self.words) + n_pieces > MAX_WORDS:
             self.words.clear()
-        self.learn({word for words in cut for word in words} - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+            if n_pieces > MAX_WORDS // 2:
+                self.pieces.pieces.clear()
+        found = [list(map(self.words.get, words)) for words in cut]
+        missing = [(row, n) for row, ids in enumerate(found) if None in ids for n, known in enumerate(ids) if known is None]
+        self.learn({cut[row][n] for row, n in missing})
+        for row, n in missing:
+            found[row][n] = self.words[cut[row][n]]
+        return [b"".join(ids) for ids in found]
 
 
 @functools.lru_cache(maxsize=2)

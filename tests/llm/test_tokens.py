@@ -76,6 +76,18 @@ def test_words_encoded_in_runs_equal_the_library():
     assert encoder.encode(texts) == [np.array(encoder.ids(text), dtype="<u4").tobytes() for text in texts]
 
 
+def test_new_words_of_plain_characters_are_encoded_by_their_pieces():
+    """Made-up texts of letters, digits and signs; only texts with other characters need the whole tokenizer."""
+    encoder = WordIds(read_vocabulary(WORD_TOKENIZER))
+    choose = random.Random(8)
+    texts = ["".join(choose.choices("abcSTREVMÉÀß.,>|/w=12é  ", k=choose.randint(0, 40))) for _ in range(3000)]
+    mixed = [text.replace("a", "'").replace("b", "<|endoftext|>").replace("c", "\u0301") for text in texts]
+    for sample in (texts, mixed):
+        assert encoder.encode(sample) == [np.array(encoder.ids(text), dtype="<u4").tobytes() for text in sample]
+    encoder.tokenizer = None
+    assert len(encoder.encode(["Wörter, neue"])[0]) >= 12
+
+
 def test_token_files_equal_the_library(spark, docs, tmp_path):
     tokenizer = Tokenizer.from_buffer(definition := read_vocabulary(WORD_TOKENIZER))
     files = write_token_files(docs, definition, 2, Workspace(spark, "t-token-files"))
@@ -109,3 +121,12 @@ def test_empty_tables(spark):
 def test_range_coder_spends_fewer_bits_on_small_ids():
     small = np.random.default_rng(3).permutation(BLOCK_IDS) % 256
     assert 8 * len(encode_blocks([small])[0]) < 10 * BLOCK_IDS
+
+
+def test_range_coder_follows_id_frequencies():
+    """Made-up ids of which a few are very common: their entropy is about 5.5 bits."""
+    ids = (np.random.default_rng(4).zipf(1.5, 64 * BLOCK_IDS) * 997) % 40_000
+    counts = np.unique(ids, return_counts=True)[1]
+    entropy = -(counts * np.log2(counts / len(ids))).sum()
+    coded = encode_blocks(list(ids.reshape(64, BLOCK_IDS)))
+    assert 8 * sum(map(len, coded)) < 1.3 * entropy
