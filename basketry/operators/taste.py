@@ -8,12 +8,11 @@ it; an unrated contact counts a little.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.nearest import best_products
 from basketry.operators.ordering import with_rank
 from basketry.sources.storage import Workspace
 
@@ -33,10 +32,7 @@ def unseen_favourites(ratings: DataFrame, user_col: str, item_col: str, stars_co
     """(user, rank, item, score): the ``k`` best items for each user among those the user has no row for.
 
     Repeated ratings of one item add up. Rows without a user or an item are
-    ignored. Fewer than ``k`` items are given to users who know nearly all. The
-    model scores users and items block by block. Users are asked for more items
-    the more they know, in steps of doubling size, so that ``k`` unseen ones
-    remain for each.
+    ignored. Fewer than ``k`` items are given to users who know nearly all.
     """
     spark = ratings.sparkSession
     value = F.coalesce(F.col(stars_col) - F.lit(MIDDLE), F.lit(UNRATED))
@@ -52,16 +48,6 @@ def unseen_favourites(ratings: DataFrame, user_col: str, item_col: str, stars_co
     model = ALS(rank=RANK, maxIter=ROUNDS, regParam=PENALTY, alpha=CONFIDENCE, implicitPrefs=True, seed=1,
                 userCol="user_no", itemCol="item_no", ratingCol="value").fit(tastes)
 
-    n_known = tastes.groupBy("user_no").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("step"))
-    n_known = workspace.save(n_known, "steps")
-    found = []
-    for row in n_known.select("step").distinct().orderBy("step").collect():
-        asked = n_known.where(F.col("step") == row["step"]).select("user_no")
-        best = model.recommendForUserSubset(asked, k + 2 ** row["step"])
-        found.append(best.select("user_no", F.explode("recommendations").alias("r"))
-                     .select("user_no", F.col("r.item_no").alias("item_no"), F.col("r.rating").alias("score")))
-    unseen = reduce(DataFrame.unionByName, found).join(tastes, ["user_no", "item_no"], "left_anti")
-    order = Window.partitionBy("user_no").orderBy(F.desc("score"), "item_no")
-    top = workspace.save(unseen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "best")
+    top = workspace.save(best_products(model.userFactors, model.itemFactors, tastes, k), "best")
     return (top.join(users, "user_no").join(items, "item_no")
             .select("user", "rank", "item", F.col("score").cast("double").alias("score")))

@@ -7,10 +7,12 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators.components import linked_groups
+from basketry.operators.nearest import Together, best_products
 from basketry.operators.sequences import frequent_sequences
 from basketry.operators.similarity import most_similar, similar_members
 from basketry.operators.taste import unseen_favourites
@@ -127,3 +129,32 @@ def test_recommendations_follow_taste(spark):
 def test_no_ratings(spark):
     none = spark.createDataFrame([], "user string, item string, stars int").where(F.lit(True))
     assert unseen_favourites(none, "user", "item", "stars", 4, Workspace(spark, "taste")).count() == 0
+
+
+def test_best_products_equal_all_pairs(spark):
+    """Made-up vectors of very different lengths; most items can't be among the best and are never scored."""
+    draw = np.random.default_rng(4)
+    users, items = (draw.normal(size=(n, 6)).astype("f4") * draw.lognormal(0, 1.5, (n, 1)).astype("f4") for n in (700, 9000))
+    users[5] = 0
+    known = [(int(u), int(i)) for u, i in zip(draw.integers(0, 700, 9000), np.argsort(-np.linalg.norm(items, axis=1)), strict=True)]
+    tables = [spark.createDataFrame([(n, v) for n, v in enumerate(m.tolist())], "id int, features array<float>")
+              for m in (users, items)]
+    found = best_products(*tables, spark.createDataFrame(known, "user_no int, item_no int"), 10).collect()
+    scores = users.astype("f8") @ items.T.astype("f8")
+    scores[tuple(np.array(known).T)] = -np.inf
+    best = -np.sort(-scores, axis=1)[:, :10]
+    assert len({(r["user_no"], r["item_no"]) for r in found}) == len(found) == 7000 and not {
+        (r["user_no"], r["item_no"]) for r in found} & set(known)
+    for r in found:
+        assert r["score"] == pytest.approx(scores[r["user_no"], r["item_no"]], rel=1e-4, abs=1e-5)
+        assert r["score"] == pytest.approx(best[r["user_no"], r["rank"] - 1], rel=1e-4, abs=1e-5)
+
+
+def test_few_items_are_scored():
+    draw = np.random.default_rng(5)
+    vectors = (draw.normal(size=(100_000, 8)) * draw.lognormal(0, 1, (100_000, 1))).astype("f4")
+    together = Together(np.arange(50), (vectors[:1] + 0.01 * draw.normal(size=(50, 8))).astype("f4"), [np.zeros(0, int)] * 50, 10)
+    scored, score = [], together._score
+    together._score = lambda items, found: (scored.append(len(items)), score(items, found))
+    together.search(np.arange(100_000), vectors, vectors @ together.centre, np.linalg.norm(vectors, axis=1))
+    assert sum(scored) < 5_000
