@@ -25,7 +25,7 @@ from basketry.llm.workers import kept_tool, releasing, ship_package, text_slices
 UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 20_000
 SWITCH_PENALTY = 12.0
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 _FEATURES = 1 << 15
 _WORD = re.compile(r"[^\W\d_]+")
 # First code points of Unicode's script ranges, each up to the next entry.
@@ -77,6 +77,7 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", max_docs: int = MAX_T
     share = min(1.0, max_docs / max(1, labelled.count()))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
+    @releasing
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for part in text_slices(frames):
@@ -161,10 +162,13 @@ class Labeller:
         """
         languages = self.model.languages
         cut = [[word for word in _WORD.findall(text) if _has_letter(word)] if languages else [] for text in texts]
-        if len(self.places) > MAX_WORDS:
+        found = {word for words in cut for word in words}
+        new = found - self.places.keys()
+        if len(self.places) + len(new) > MAX_WORDS:
             self.clear()
-        if new := list({word for words in cut for word in words} - self.places.keys()):
-            self.learn(new)
+            new = found
+        if new:
+            self.learn(list(new))
         names, shares, runs = [UNDETERMINED] * len(texts), [0.0] * len(texts), [[] for _ in texts]
         order = sorted((n for n, words in enumerate(cut) if words), key=lambda n: -len(cut[n]))
         if not order:
@@ -194,7 +198,7 @@ def _labeller(model: LanguageModel) -> Labeller:
 
 def language_of(model: LanguageModel):
     """A column function of a text: ``lang_pred``, ``score`` and ``spans`` as in :func:`label_languages`."""
-    budget = 24_000_000 // max(4, len(model.languages))
+    budget = 8_000_000 // max(4, len(model.languages))
 
     @F.pandas_udf("lang_pred string, score double, spans array<struct<lang string, n_words int>>")
     @releasing

@@ -13,6 +13,7 @@ from pathlib import Path
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _SHIPPED = "_basketry_package_shipped"
@@ -25,6 +26,7 @@ _kept: dict[Hashable, Any] = {}
 def _release() -> None:
     """Forget what is kept and hand the memory back to the system."""
     _kept.clear()
+    pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from basketry.llm import languages
 from basketry.llm.components import connected_components
 from basketry.llm.cross_polytope import similar_vectors
 from basketry.llm.languages import LanguageModel, _labeller, fit_languages, label_languages, viterbi
@@ -306,3 +307,14 @@ def test_words_are_remembered_for_one_task_alone():
     labeller = weakref.ref(_labeller(model))
     ngram_hashes(["some words"])
     assert labeller() is None
+
+
+def test_remembered_words_stay_within_their_limit(monkeypatch):
+    monkeypatch.setattr(languages, "MAX_WORDS", 100)
+    model = LanguageModel(["a", "b"], np.random.default_rng(5).normal(size=(1 << 15, 2)).astype(np.float32),
+                          np.ones((len(languages._SCRIPT_NAMES), 2), dtype=bool))
+    labeller = languages.Labeller(model)
+    for prefix in "xyx":
+        texts = [" ".join(f"{prefix}{a}{b}" for b in "abcdefghij") for a in "klmnopq"]
+        assert labeller.label(texts) == languages.Labeller(model).label(texts)
+        assert len(labeller.places) == len(labeller.scores) <= 100
