@@ -46,8 +46,10 @@ class _Frequencies:
         self.starts = self.shares.cumsum(dtype=np.uint64) - self.shares
 
     @classmethod
-    def of(cls, blocks: list[np.ndarray]) -> _Frequencies:
-        counts = np.bincount(np.concatenate([*blocks, np.zeros(0, dtype=np.int64)]).astype(np.int64))
+    def of(cls, table: np.ndarray, n: int) -> _Frequencies:
+        """Of the ``n`` ids in a table that is filled up with zeros."""
+        counts = np.bincount(table.ravel(), minlength=1)
+        counts[0] -= table.size - n
         ids = np.flatnonzero(counts)
         return cls(ids, counts[ids])
 
@@ -170,12 +172,13 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     if not blocks:
         return []
     lanes, steps = len(blocks), int(lengths.max())
-    table = np.zeros((steps, lanes), dtype=np.int64)
+    table = np.zeros((lanes, steps), dtype=np.int64)
     for lane, block in enumerate(blocks):
-        table[:len(block), lane] = block
+        table[lane, :len(block)] = block
     if table.max(initial=0) > MAX_ID:
         raise ValueError("ids must be below 65,536")
-    frequencies = _Frequencies.of(blocks)
+    frequencies = _Frequencies.of(table, int(lengths.sum()))
+    table = np.ascontiguousarray(table.T)
     bits = np.uint64(frequencies.bits)
     model, coder = _Model(lanes), _Range(lanes)
     width = 3 * steps + 2
@@ -247,4 +250,5 @@ def decode_blocks(coded: list[bytes], lengths: list[int]) -> list[np.ndarray]:
         narrow(unit, *frequencies.range(ids, other))
         table[step, :active] = ids
         model.learn(ids, not_two.astype(np.int64) + other)
-    return [table[:n, lane] for lane, n in enumerate(lengths)]
+    table = np.ascontiguousarray(table.T)
+    return [table[lane, :n] for lane, n in enumerate(lengths)]

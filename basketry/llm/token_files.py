@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +35,62 @@ from basketry.sources.storage import Workspace
 
 MAGIC = b"BKTOKID1"
 GROUP_IDS = 4096 * BLOCK_IDS
-MAX_WORDS = 900_000
+MAX_PIECES = 900_000
+SLICE_CHARS = 4_000_000
 _MARK = "|"
 _RUN = 1000
 # A common way to cut text; under it, words of these characters fall into runs that can be encoded alone.
 _CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
-_PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+")
-_PIECES = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# What a byte of UTF-8 text belongs to: white space, a letter, a digit, a sign, or a word for the whole tokenizer.
+_SPACE, _LETTER, _DIGIT, _SIGN, _OTHER = range(5)
+_KINDS = np.full(256, _OTHER, dtype=np.uint8)
+_KINDS[33:127] = _SIGN
+_KINDS[[*b"'<"]] = _OTHER
+_KINDS[[*b" \n\t\r"]] = _SPACE
+_KINDS[[*b"0123456789"]] = _DIGIT
+_KINDS[65:91] = _KINDS[97:123] = _LETTER
+# Letters from U+00C0 to U+00FF have this first byte; with other first bytes, the word is of the other kind anyway.
+_LATIN = 0xC3
+_KINDS[128:192] = _KINDS[_LATIN] = _LETTER
+_NOT_PLAIN = re.compile(rb"[\x00-\x20'<\x7f\xc0-\xc2\xc4-\xff]|\xc3[\x97\xb7]")
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def cut_pieces(text: bytes, plain: bool = True) -> tuple[np.ndarray, pa.BinaryArray]:
+    """Where the pieces of a UTF-8 text start, and the pieces without the white space between them.
+
+    A piece is a lower-case run of letters or of signs or a single digit. A word
+    with any other character is a piece as it stands, as all words are unless
+    ``plain``.
+    """
+    data = np.frombuffer(text, dtype=np.uint8)
+    kinds, lower = _KINDS.take(data), _LOWER.take(data)
+    second = np.flatnonzero(data[:-1] == _LATIN) + 1
+    value = data[second]
+    lower[second] += np.where(value < 0x9F, 32, 0).astype(np.uint8)
+    kinds[second[(value == 0x97) | (value == 0xB7)]] = _OTHER
+    other = np.flatnonzero(kinds == _OTHER if plain else kinds != _SPACE)
+    if len(other):
+        border = np.flatnonzero(np.diff(kinds == _SPACE, prepend=True, append=True))
+        words = np.unique(np.searchsorted(border, other, side="right") - 1)
+        whole = np.zeros(len(data) + 1, dtype=np.int8)
+        whole[border[words]] = 1
+        whole[border[words + 1]] -= 1
+        whole = whole.cumsum(dtype=np.int8)[:-1].view(bool)
+        kinds[whole] = _OTHER
+        lower[whole] = data[whole]
+    new = kinds == _DIGIT
+    new[:1] = True
+    new[1:] |= kinds[1:] != kinds[:-1]
+    starts = np.flatnonzero(new)
+    sizes, of = np.diff(starts, append=len(data)), kinds[starts]
+    some = of != _SPACE
+    offsets = np.concatenate(([0], sizes[some].cumsum())).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
+                                   [None, pa.py_buffer(offsets), pa.py_buffer(lower[kinds != _SPACE])])
+    return starts[some], pieces
 
 
 class PieceIds:
@@ -57,7 +106,6 @@ class PieceIds:
         suffix, vocabulary = definition["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.last[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
-        self.pieces: dict[str, bytes] = {}
 
     @staticmethod
     def suits(definition: dict) -> bool:
@@ -71,22 +119,18 @@ class PieceIds:
                 and bool(definition["model"].get("end_of_word_suffix"))
                 and all(token["content"].startswith("<") for token in definition["added_tokens"]))
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        cut = [(word,) if word.isalpha() else _PIECES.findall(word) for word in map(str.lower, words)]
-        new = list({piece for pieces in cut for piece in pieces} - self.pieces.keys())
-        runs = [new[i:i + _RUN] for i in range(0, len(new), _RUN)]
-        for run, found in zip(runs, self.tokenizer.encode_batch_fast(list(map(" ".join, runs)), add_special_tokens=False),
-                              strict=True):
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        out = []
+        runs = [" ".join(pieces[i:i + _RUN]) for i in range(0, len(pieces), _RUN)]
+        for found in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False):
             ids = np.array(found.ids, dtype="<u4")
             ends, packed = (np.flatnonzero(self.last[ids]) + 1) * 4, ids.tobytes()
-            starts = np.concatenate(([0], ends[:-1]))
-            for piece, start, end in zip(run, starts.tolist(), ends.tolist(), strict=True):
-                self.pieces[piece] = packed[start:end]
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
+            out += [packed[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        return out
 
 
 class WordIds:
-    """Encodes texts with a ``tokenizers`` vocabulary word by word, remembering words.
+    """Encodes texts with a ``tokenizers`` vocabulary piece by piece, remembering pieces.
 
     It suits tokenizers that split at white space and drop it, so that no
     token depends on text beyond the nearest space, tab or line break.
@@ -99,7 +143,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_buffer(definition)
         if [self.ids(text) for text in ("a b", "a \n\t b")] != 2 * [self.ids("a") + self.ids("b")]:
             raise ValueError("the tokenizer keeps white space, so words can't be encoded one by one")
-        self.words: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         rules = json.loads(definition)
         self.pieces = PieceIds(rules) if PieceIds.suits(rules) else None
         mark = self.ids(_MARK)
@@ -110,44 +154,52 @@ class WordIds:
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of new words, those of plain characters by their pieces.
+    def learn(self, pieces: list[bytes]) -> None:
+        """Remember the ids of new pieces.
 
-        Others are encoded in long runs, with a mark after each word, or one by
-        one if they hold the mark themselves.
+        Words of other characters are encoded in long runs, with a mark after
+        each word, or one by one if they hold the mark themselves.
         """
+        words = pieces
         if self.pieces:
-            simple = [word for word in words if _PLAIN.fullmatch(word)]
-            self.words.update(zip(simple, self.pieces.encode(simple), strict=True))
-            words = words.difference(simple)
+            simple = [piece for piece in pieces if not _NOT_PLAIN.search(piece)]
+            self.known.update(zip(simple, self.pieces.encode([piece.decode() for piece in simple]), strict=True))
+            words = [piece for piece in pieces if _NOT_PLAIN.search(piece)] if len(simple) < len(pieces) else []
         if not words:
             return
-        plain = [word for word in words if _MARK not in word]
+        plain = [word for word in words if _MARK not in word.decode()]
         runs = [plain[i:i + _RUN] for i in range(0, len(plain), _RUN)]
-        joined = [f" {_MARK} ".join([*run, ""]) for run in runs]
+        joined = [f" {_MARK} ".join([*map(bytes.decode, run), ""]) for run in runs]
         for run, found in zip(runs, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, dtype="<u4")
             ends = np.flatnonzero(ids == self.mark)
             starts, packed = np.concatenate(([0], ends[:-1] + 1)) * 4, ids.tobytes()
             for word, start, end in zip(run, starts.tolist(), (ends * 4).tolist(), strict=True):
-                self.words[word] = packed[start:end]
-        for word in words.difference(plain):
-            self.words[word] = np.array(self.ids(word), dtype="<u4").tobytes()
+                self.known[word] = packed[start:end]
+        for word in set(words).difference(plain):
+            self.known[word] = np.array(self.ids(word.decode()), dtype="<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-        n_pieces = len(self.pieces.pieces) if self.pieces else 0
-        if len(self.words) + n_pieces > MAX_WORDS:
-            self.words.clear()
-            if n_pieces > MAX_WORDS // 2:
-                self.pieces.pieces.clear()
-        found = [list(map(self.words.get, words)) for words in cut]
-        missing = [(row, n) for row, ids in enumerate(found) if None in ids for n, known in enumerate(ids) if known is None]
-        self.learn({cut[row][n] for row, n in missing})
-        for row, n in missing:
-            found[row][n] = self.words[cut[row][n]]
-        return [b"".join(ids) for ids in found]
+        coded = [text.encode() for text in texts]
+        places, pieces = cut_pieces(b"\n".join(coded), plain=self.pieces is not None)
+        found = pieces.dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > MAX_PIECES:
+            self.known.clear()
+        if new := [piece for piece in distinct if piece not in self.known]:
+            self.learn(new)
+        rows = list(map(self.known.__getitem__, distinct))
+        sizes = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows)) // 4
+        numbers = found.indices.to_numpy()
+        counts = sizes.take(numbers)
+        ends = np.concatenate(([0], counts.cumsum()))
+        from_ = np.repeat((sizes.cumsum() - sizes).take(numbers) - ends[:-1], counts)
+        from_ += np.arange(len(from_))
+        ids = np.frombuffer(b"".join(rows), dtype="<u4").take(from_).tobytes()
+        text_ends = np.cumsum([len(text) + 1 for text in coded])
+        cuts = (ends[np.searchsorted(places, text_ends)] * 4).tolist()
+        return [ids[start:end] for start, end in zip([0, *cuts[:-1]], cuts, strict=True)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -231,7 +283,7 @@ def write_token_files(docs: DataFrame, definition: bytes, end_id: int, workspace
         name, total, encoder = f"part-{part:06d}.ids", 0, word_ids(definition)
         with whole_file(folder, name) as stream:
             writer = TokenFileWriter(stream)
-            for slice_ in text_slices(frames):
+            for slice_ in text_slices(frames, budget=SLICE_CHARS):
                 for doc_id, ids in zip(slice_["doc_id"].tolist(), encoder.encode(slice_["text"].tolist()), strict=True):
                     writer.add(doc_id, ids + end)
                     total += len(ids) // 4 + 1

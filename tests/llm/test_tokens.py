@@ -16,7 +16,7 @@ from basketry.llm.piece_codec import encode_pieces
 from basketry.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from basketry.llm.text_jobs import PIECE_MODEL, WORD_TOKENIZER, read_vocabulary
 from basketry.llm.token_counts import count_tokens, counting_transducer
-from basketry.llm.token_files import WordIds, read_token_file, read_token_files, write_token_files
+from basketry.llm.token_files import WordIds, cut_pieces, read_token_file, read_token_files, write_token_files
 from basketry.sources.storage import Workspace
 
 ALPHABETS = ("ab c▁é漢字かな🙂\0\n\tthe in on er123'<s>", "aab ", "thein", "lo wer", "漢字かな", "\n =-_*", "\x1c  xΣ²")
@@ -88,6 +88,18 @@ def test_new_words_of_plain_characters_are_encoded_by_their_pieces():
     assert len(encoder.encode(["Wörter, neue"])[0]) >= 12
 
 
+def test_texts_are_cut_into_pieces_that_repeat():
+    text = "Ab, ab12 \n ÀB×é it's\tÉté..".encode()
+    starts, pieces = cut_pieces(text)
+    assert [piece.decode() for piece in pieces.to_pylist()] == ["ab", ",", "ab", "1", "2", "ÀB×é", "it's", "été", ".."]
+    assert starts.tolist()[:5] == [0, 2, 4, 6, 7]
+    assert [piece.decode() for piece in cut_pieces(text, plain=False)[1].to_pylist()] == text.decode().split()
+    assert len(cut_pieces(b"")[1]) == len(cut_pieces(b" \n")[1]) == 0
+    encoder = WordIds(read_vocabulary(WORD_TOKENIZER))
+    encoder.encode(["Ab, ab", "", "AB ab,ab"])
+    assert encoder.known.keys() == {b"ab", b","}
+
+
 def test_token_files_equal_the_library(spark, docs, tmp_path):
     tokenizer = Tokenizer.from_buffer(definition := read_vocabulary(WORD_TOKENIZER))
     files = write_token_files(docs, definition, 2, Workspace(spark, "t-token-files"))
